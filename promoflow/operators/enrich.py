@@ -178,5 +178,7 @@ def settle_month(end_date: Column) -> Column:
 
 def upload_rows(combined: DataFrame) -> DataFrame:
     cols = upload_columns(combined)
-    out = combined.select("file_id", "line_idx", "apply_month", "submitter", "source_file", *[v.alias(k) for k, v in cols.items()])
+    out = combined.select(
+        "file_id", "line_idx", "apply_month", "submitter", "source_file", "needs_review", *[v.alias(k) for k, v in cols.items()]
+    )
     return out.withColumn("upload_needs_review", starts_with_na([F.col(c) for c in UPLOAD_COLUMNS]))
