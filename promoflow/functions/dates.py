@@ -73,9 +73,12 @@ def _as_int(c: Column) -> Column:
 def make_date(year: Column, month: Column, day: Column) -> Column:
     """The calendar date, or NULL when the parts do not form a valid date.
 
-    Each part is used once, so callers may pass large expressions without the tree growing.
+    Built arithmetically (first of the month plus ``day - 1``, kept only if still in that month)
+    rather than by parsing formatted text, so an invalid date costs no failed parse.
     """
-    return F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd")
+    valid = year.between(1, 9999) & month.between(1, 12) & day.between(1, 31)
+    d = F.date_add(F.make_date(year, month, F.lit(1)), day - F.lit(1))
+    return F.when(valid, F.when(F.month(d) == month, d))
 
 
 def _in_range(arr: Column) -> Column:

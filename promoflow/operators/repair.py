@@ -156,6 +156,14 @@ def repair(lines: DataFrame, rules: Rules) -> DataFrame:
         F.when(F.col("promo_text").isNull(), F.lit("promo_text")),
     )
     lines = lines.withColumn("missing", missing).withColumn("kept", F.col("missing") == "")
+    return resolve_dates(lines)
+
+
+def resolve_dates(lines: DataFrame) -> DataFrame:
+    """Adds every date stage of both roles, ``start_date``, ``end_date`` and ``clamped``.
+
+    Needs ``start_date_raw``, ``end_date_raw`` (text) and ``as_of`` (the processing date).
+    """
     for role in DATE_ROLES:
         lines = add_date_stages(lines, role)
     start = D.resolve_start(F.col("start_status"), F.col("start_named"), F.col("start_pool"), F.col("as_of"))
