@@ -8,6 +8,7 @@ what its view needs.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,6 +32,7 @@ from promoflow.rules import FIELDS, Rules
 from promoflow.session import work_dir
 from promoflow.sources import customers, forms
 from promoflow.sources.tables import FormTables
+from promoflow.streaming.store import FormStore
 
 DEFAULT_SCOPE = ("am_keyaccounts", "am_north_01")
 
@@ -638,3 +640,25 @@ def form_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_id", "submitter", "source_file", "revision", "is_current", "units",
         (F.col("units") - F.lag("units").over(w)).alias("delta_units"),
     )
+
+
+# ---- persistent table under resends ---------------------------------------------------------
+def apply_by_receipt_month(store: FormStore, form_files: DataFrame) -> None:
+    """Apply deliveries to ``store`` one calendar month of ``received_at`` at a time, in order.
+
+    Only the list of months (one value per calendar month) reaches the driver; each month's
+    deliveries are processed by one distributed run of the form job.
+    """
+    month = F.date_format("received_at", "yyyyMM")
+    months = sorted(r[0] for r in form_files.select(month.alias("m")).distinct().collect() if r[0] is not None)
+    start = (store.latest() or -1) + 1
+    for n, m in enumerate(months):
+        store.apply(form_files.where(month == F.lit(m)), start + n)
+
+
+def resubmission_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resent forms applied month by month to a persistent table; summary of the final state."""
+    t = FormTables.read(spark, tables_dir)
+    store = FormStore(spark, os.path.join(work_dir(spark), "resubmission_upsert", uuid.uuid4().hex), t)
+    apply_by_receipt_month(store, t.form_files)
+    return store.summary()
