@@ -18,8 +18,13 @@ from promoflow.llm.text_bytes import text_bytes
 from promoflow.operators.joins import broadcast_if_small
 from promoflow.storage import written_table
 
-NGRAM = 5
+NGRAM = 4
 BUCKET_BITS = 16
+# Every text weighs as if it had so many n-grams, so that small differences in style do not add up
+# over a long text; short texts are drawn towards weight 1 by so many neutral n-grams.
+EVIDENCE, NEUTRAL = 100, 64
+# By default as many documents are drawn as have at least this log-ratio per n-gram.
+LEAST_RATIO = -0.2
 SEED = 20
 # Values of one histogram step, and values few enough to be sorted on the driver.
 STEPS, FEW = 1024, 5000
@@ -43,7 +48,8 @@ def ngram_buckets(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
 def log_ratios(marked: DataFrame) -> np.ndarray:
     """Per bucket, the log of its probability in target texts over that in all texts.
 
-    ``marked`` has ``text`` and ``is_target``. Counts cover every text and are smoothed by one.
+    ``marked`` has ``text`` and ``is_target``. Counts cover every text. Target counts are smoothed
+    with the shares of all texts, so a rarely seen n-gram speaks neither for nor against a text.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,20 +67,15 @@ def log_ratios(marked: DataFrame) -> np.ndarray:
     counted = rows.mapInArrow(count, "bucket long, n_all long, n_target long")
     # At most one row per bucket reaches the driver.
     totals = counted.groupBy("bucket").agg(F.sum("n_all"), F.sum("n_target")).toPandas().to_numpy(np.int64)
-    counts = np.ones((1 << BUCKET_BITS, 2))
-    counts[totals[:, 0]] += totals[:, 1:]
-    if counts[:, 1].sum() == len(counts):
-        return np.zeros(len(counts))  # without targets, all documents weigh the same
-    shares = np.log(counts / counts.sum(axis=0))
-    return shares[:, 1] - shares[:, 0]
+    counts = np.zeros((1 << BUCKET_BITS, 2))
+    counts[totals[:, 0]] = totals[:, 1:]
+    share = (counts[:, 0] + 1) / (counts[:, 0] + 1).sum()
+    target = (counts[:, 1] + len(share) * share) / (counts[:, 1].sum() + len(share))
+    return np.log(target / share)
 
 
 def log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """doc_id and log_weight of every document, over its whole text.
-
-    Each byte lies in NGRAM overlapping n-grams, so their sum counts all evidence that many times;
-    the weight is the mean over the ways to cut the text into separate n-grams.
-    """
+    """doc_id and log_weight of every document, over its whole text."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +84,8 @@ def log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
                 sums = np.zeros(len(data) + 1)
                 np.cumsum(np.where(whole, ratios[buckets], 0.0), out=sums[1 : len(buckets) + 1])
                 sums[len(buckets) + 1 :] = sums[len(buckets)]
-                weights = pa.array((sums[starts[1:]] - sums[starts[:-1]]) / NGRAM)
+                ngrams = np.maximum(np.diff(starts) - (NGRAM - 1), 0)
+                weights = pa.array(EVIDENCE * (sums[starts[1:]] - sums[starts[:-1]]) / (ngrams + NEUTRAL))
                 yield pa.RecordBatch.from_arrays([part.column(0), weights], ["doc_id", "log_weight"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(score, "doc_id long, log_weight double")
@@ -118,8 +120,7 @@ def resample(docs: DataFrame, targets: DataFrame, share: float | None = None, se
 
     ``docs`` has ``doc_id`` and ``text``, ``targets`` the ``doc_id`` of good examples among them;
     other columns are not read. ``share`` is the share of documents to draw; by default it is the
-    number that rejection sampling would accept on average, which is every document at least as
-    likely under the target model and a part of the others. Null and empty texts and texts shorter
+    share whose weight is at least that of LEAST_RATIO per n-gram. Null and empty texts and texts shorter
     than an n-gram weigh 1. Repeated rows get equal scores, and rows with the score of the last
     one drawn are all kept. Without targets every document weighs 1 and is kept.
     """
@@ -130,7 +131,7 @@ def resample(docs: DataFrame, targets: DataFrame, share: float | None = None, se
     scores = written_table(
         log_weights(docs, log_ratios(marked)).withColumn("gumbel_score", F.col("log_weight") + noise), "importance"
     )
-    total, accepted = scores.agg(F.count(F.lit(1)), F.sum(F.exp(F.least("log_weight", F.lit(0.0))))).first()
+    total, accepted = scores.agg(F.count(F.lit(1)), F.sum((F.col("log_weight") >= EVIDENCE * LEAST_RATIO).cast("long"))).first()
     k = round(total * share if share is not None else accepted or 0)
     if k == 0:
         return scores.withColumn("kept", F.lit(False))
