@@ -7,21 +7,14 @@ from pyspark.sql import functions as F
 
 # Largest side we broadcast on our own. Above it the planner keeps a shuffle join, and adaptive
 # execution may still broadcast at run time once it has measured the real size.
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` (an upper bound for scans and aggregates), or None."""
-    try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(stats.sizeInBytes().toString())
-    except Exception:
-        return None
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df``: file sizes for scans, upper bounds for what is built on them."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Broadcast hint only when the estimated size is known and at most ``max_bytes``."""
-    size = estimated_bytes(df)
-    if size is not None and size <= max_bytes:
-        return F.broadcast(df)
-    return df
+    """Broadcast hint only when the estimated size is at most ``max_bytes``."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
