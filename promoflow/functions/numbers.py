@@ -48,5 +48,9 @@ def coerce_quantity(text: Column) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """Money amount as an integer number of cents (exact for values already in pennies)."""
-    return F.rint(amount * F.lit(100.0)).cast("long")
+    """Money amount as an integer number of cents (exact for values already in pennies).
+
+    An amount whose cents fit no bigint gives NULL, so sums leave it out.
+    """
+    cents = F.rint(amount * F.lit(100.0))
+    return F.when((cents >= F.lit(_LONG_LOW)) & (cents < F.lit(_LONG_HIGH)), cents.cast("long"))

@@ -31,22 +31,21 @@ def head_rows(sheet_rows: DataFrame, files: DataFrame, rules: Rules) -> DataFram
     rows = sheet_rows.where(F.col("row_idx") <= F.lit(rules.header_search_rows)).select(
         "file_id", "sheet_idx", "sheet_name", "row_idx", "cells"
     )
-    rows = rows.repartition("file_id").join(ids, "file_id", "left_semi")
+    rows = rows.join(broadcast_if_small(ids), "file_id", "left_semi").repartition("file_id")
     return rows.groupBy("file_id", "sheet_idx", "row_idx").agg(
         F.first("sheet_name").alias("sheet_name"), F.first("cells").alias("cells")
     )
 
 
-def sheet_select(head: DataFrame, rules: Rules) -> DataFrame:
+def sheet_select(rows: DataFrame, rules: Rules) -> DataFrame:
     """Per file, the first sheet whose lower-cased name contains a sheet keyword.
 
-    Every sheet with rows has a row 0 (blank rows are delivered too), so the head rows carry all
-    sheet names.
+    ``rows`` are all grid rows, of which only the sheet names are read.
     """
     match = contains_any(F.lower(F.col("sheet_name")), rules.sheet_keywords)
     first = F.min(F.struct("sheet_idx", "sheet_name"))
     return (
-        head.where(F.col("sheet_idx").isNotNull() & match)
+        rows.where(F.col("sheet_idx").isNotNull() & match)
         .groupBy("file_id")
         .agg(first.alias("s"))
         .select("file_id", F.col("s.sheet_idx").alias("sheet_idx"), F.col("s.sheet_name").alias("sheet_name"))
@@ -341,14 +340,13 @@ def _cell_text(col_idx: Column) -> Column:
 def body_rows(sheet_rows: DataFrame, layout: DataFrame) -> DataFrame:
     """Form-sheet rows at or after the body start, each once, with their file's layout.
 
-    The grid is shuffled once by file; the layout (one row per file) joins on the file id, by
-    broadcast when it is small, otherwise co-partitioned with the grid.
+    The layout (one row per file) joins first, by broadcast when it is small, so that only rows of
+    form bodies are shuffled by file.
     """
     lay = broadcast_if_small(layout.withColumnRenamed("sheet_idx", "form_sheet"))
     rows = sheet_rows.where(F.col("row_idx").isNotNull()).select("file_id", "sheet_idx", "row_idx", "cells")
-    rows = rows.repartition("file_id").join(lay, "file_id").where(
-        (F.col("sheet_idx") == F.col("form_sheet")) & (F.col("row_idx") >= F.col("body_start"))
-    )
+    in_body = (F.col("sheet_idx") == F.col("form_sheet")) & (F.col("row_idx") >= F.col("body_start"))
+    rows = rows.join(lay, "file_id").where(in_body).repartition("file_id")
     keep = [c for c in rows.columns if c not in ("file_id", "sheet_idx", "row_idx")]
     return rows.groupBy("file_id", "sheet_idx", "row_idx").agg(*[F.first(c).alias(c) for c in keep])
 

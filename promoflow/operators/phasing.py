@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from promoflow.functions.numbers import round_half_even, to_cents
 from promoflow.rules import EXPAND_ERROR, Rules
 
+# The largest double below the end of the bigint range.
+LARGEST_UNITS = 9.223372036854774784e18
+
 FIRST_VALUE_COLUMNS = ("support_type", "expected_cost", "wbw_model", "model_is_text")
 
 
@@ -57,7 +60,7 @@ def allocation_branch(q: Column) -> Column:
     )
 
 
-def allocate(parts: Column, q: Column) -> Column:
+def allocate(parts: Column, q: Column, total_days: Column) -> Column:
     """Units per month, aligned with ``parts``.
 
     * 1 unit: one in every month;
@@ -68,8 +71,10 @@ def allocate(parts: Column, q: Column) -> Column:
       below 0).
     """
     n = F.size(parts)
-    total_days = F.aggregate(parts, F.lit(0).cast("long"), lambda acc, p: acc + p["days"])
-    prop = F.transform(parts, lambda p: F.rint(q * p["days"] / total_days).cast("long"))
+    # The product of any bigint and a number of days fits a decimal, not a bigint.
+    units = q.cast("decimal(20,0)")
+    share = lambda p: F.rint((units * p["days"].cast("decimal(10,0)")).cast("double") / total_days)
+    prop = F.transform(parts, lambda p: F.least(share(p), F.lit(LARGEST_UNITS)).cast("long"))
     head = F.aggregate(F.slice(prop, 1, n - 1), F.lit(0).cast("long"), lambda acc, x: acc + x)
     last = F.greatest(F.lit(0).cast("long"), q - head)
 
@@ -80,7 +85,7 @@ def allocate(parts: Column, q: Column) -> Column:
         )
         return F.size(ahead) + 1
 
-    def unit(p: Column, k: Column) -> Column:
+    def unit(p: Column) -> Column:
         i = p["position"]
         base = F.floor(q / n).cast("long")
         extra = q % n
@@ -88,20 +93,18 @@ def allocate(parts: Column, q: Column) -> Column:
             F.when(q == 1, F.lit(1))
             .when(q.between(2, 5) & (n >= q), F.when(i <= q, F.lit(1)).otherwise(F.lit(0)))
             .when(q.between(2, 3), base + F.when(i <= extra, F.lit(1)).otherwise(F.lit(0)))
-            .when(q.between(4, 5), base + F.when(rank(p) <= extra, F.lit(1)).otherwise(F.lit(0)))
-            .when(k == n - 1, last)
-            .otherwise(F.get(prop, k))
+            .otherwise(base + F.when(rank(p) <= extra, F.lit(1)).otherwise(F.lit(0)))
             .cast("long")
         )
 
-    return F.transform(parts, unit)
+    return F.when(q.between(1, 5), F.transform(parts, unit)).otherwise(F.concat(F.slice(prop, 1, n - 1), F.array(last)))
 
 
 def monthly_lines(grouped: DataFrame) -> DataFrame:
     """One row per (grouped line, apply month), or one 'NA' row for a line without months."""
     parts = month_parts(F.col("start_date"), F.col("end_date"))
     lines = grouped.withColumn("_parts", parts).withColumn(
-        "_alloc", F.when(F.col("_parts").isNotNull(), allocate(F.col("_parts"), F.col("qty")))
+        "_alloc", F.when(F.col("_parts").isNotNull(), allocate(F.col("_parts"), F.col("qty"), F.datediff("end_date", "start_date") + 1))
     )
     zipped = F.arrays_zip(F.col("_parts").alias("p"), F.col("_alloc").alias("a"))
     exploded = lines.select(

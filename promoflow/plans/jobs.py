@@ -8,7 +8,6 @@ what its view needs.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,9 +28,9 @@ from promoflow.plans import analytics, outputs
 from promoflow.plans.ordering import source_order as order_rows
 from promoflow.plans.pipeline import FormPipeline
 from promoflow.rules import FIELDS, Rules
-from promoflow.session import work_dir
 from promoflow.sources import customers, forms
 from promoflow.sources.tables import FormTables
+from promoflow.storage import new_folder
 from promoflow.streaming.store import FormStore
 
 DEFAULT_SCOPE = ("am_keyaccounts", "am_north_01")
@@ -460,7 +459,7 @@ def customer_dim_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- the whole job and its reports --------------------------------------------------------
 def promotion_month_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the whole job into the shared work folder and returns the combined table as written."""
-    out = os.path.join(work_dir(spark), "promotion_month_tables")
+    out = new_folder(spark, "promotion_month_tables")
     run_job(spark, tables_dir, out)
     return read_combined(spark, os.path.join(out, "combined"))
 
@@ -507,7 +506,7 @@ def read_combined(spark: SparkSession, path: str) -> DataFrame:
 
 def combined_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the combined table (twice, to show the rerun leaves the same rows) and reports it."""
-    out = os.path.join(work_dir(spark), "combined_table_write")
+    out = new_folder(spark, "combined_table_write")
     p = _pipeline(spark, tables_dir)
     for _ in range(2):
         outputs.write_by_submitter(p.combined, out, None)
@@ -521,7 +520,7 @@ def combined_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upload_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports the upload rows as CSV by submitter and reads them back with their positions."""
-    out = os.path.join(work_dir(spark), "upload_export")
+    out = new_folder(spark, "upload_export")
     p = _pipeline(spark, tables_dir)
     order = ["source_file", "file_id", "line_idx", "apply_month"]
     export_upload(p.upload.select("submitter", *order, *enrich.UPLOAD_COLUMNS), out, None)
@@ -646,12 +645,14 @@ def form_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_by_receipt_month(store: FormStore, form_files: DataFrame) -> None:
     """Apply deliveries to ``store`` one calendar month of ``received_at`` at a time, in order.
 
-    Only the list of months (one value per calendar month) reaches the driver; each month's
-    deliveries are processed by one distributed run of the form job.
+    The form job runs once over all deliveries, each as of its own receipt date; the months then
+    take their finished rows. Only the list of months reaches the driver.
     """
+    store.prepare(form_files)
     month = F.date_format("received_at", "yyyyMM")
     months = sorted(r[0] for r in form_files.select(month.alias("m")).distinct().collect() if r[0] is not None)
-    start = (store.latest() or -1) + 1
+    latest = store.latest()
+    start = 0 if latest is None else latest + 1
     for n, m in enumerate(months):
         store.apply(form_files.where(month == F.lit(m)), start + n)
 
@@ -659,6 +660,6 @@ def apply_by_receipt_month(store: FormStore, form_files: DataFrame) -> None:
 def resubmission_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resent forms applied month by month to a persistent table; summary of the final state."""
     t = FormTables.read(spark, tables_dir)
-    store = FormStore(spark, os.path.join(work_dir(spark), "resubmission_upsert", uuid.uuid4().hex), t)
+    store = FormStore(spark, new_folder(spark, "resubmission_upsert"), t)
     apply_by_receipt_month(store, t.form_files)
     return store.summary()

@@ -1,50 +1,34 @@
-"""Total, repeatable row order and positions that stay balanced when one group is huge.
+"""Total, repeatable row order that stays balanced when one submitter is huge.
 
-A window ``row_number() over (partition by submitter ...)`` would put every row of the largest
-submitter into one task. Instead the rows are range-partitioned on the full sort key (sampling
-spreads a hot submitter over many partitions), each partition numbers its rows in sorted order,
-and a small table of per-(partition, group) counts supplies each partition's offset.
+A window over all rows of a submitter would put the largest one into a single task. Rows are
+numbered within their file instead, which one form's length bounds, and each file's offset is the
+running total of the row counts of the submitter's files before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promoflow.operators.joins import broadcast_if_small
-
-
-def positions_within(df: DataFrame, group: str, order: Sequence[str], out: str) -> DataFrame:
-    """Adds ``out``: the 1-based position of each row within ``group`` by ``order``.
-
-    ``order`` must make rows unique within a group, so the result does not depend on the input
-    partitioning.
-    """
-    keys = [group, *order]
-    ranged = (
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
-    )
-    spans = ranged.groupBy("_pid", group).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = ranged.join(broadcast_if_small(spans.select("_pid", group, "_first", "_offset")), ["_pid", group])
-    pos = F.col("_offset") + (F.col("_seq") - F.col("_first")) + 1
-    return joined.withColumn(out, pos.cast("long")).drop("_pid", "_seq", "_first", "_offset")
-
 
 def source_order(monthly: DataFrame) -> DataFrame:
     """Per monthly row: position within its file and within its submitter, in form order.
 
-    Order: source file (code points), file id, line, month text. The per-file window is bounded
-    by one form's length; the per-submitter position uses ``positions_within``.
+    Order: source file (code points), file id, line, month text.
     """
     in_file = Window.partitionBy("file_id").orderBy("line_idx", "apply_month")
     rows = monthly.select("submitter", "source_file", "file_id", "line_idx", "apply_month").withColumn(
         "row_in_file", F.row_number().over(in_file).cast("long")
     )
-    return positions_within(rows, "submitter", ["source_file", "file_id", "line_idx", "apply_month"], "row_in_submitter")
+    files = monthly.groupBy("submitter", "source_file", "file_id").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("submitter").orderBy("source_file", "file_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("file_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return rows.join(offsets, "file_id").select(
+        "submitter",
+        "source_file",
+        "file_id",
+        "line_idx",
+        "apply_month",
+        "row_in_file",
+        (F.col("_before") + F.col("row_in_file")).cast("long").alias("row_in_submitter"),
+    )

@@ -1,7 +1,7 @@
 """The whole form job as one lazily planned chain of DataFrames.
 
-``FormPipeline`` names every stage of the job as a property. Nothing runs until an action is
-called on a stage, and each stage is built once per pipeline object, so a query that needs the
+``FormPipeline`` names every stage of the job as a property. Reading a stage up to the layouts, or
+the repaired lines, runs Spark jobs that write it once; later stages are lazy. Each is built once per pipeline object, so a query that needs the
 combined table and the rejects shares the same plan fragments (and Spark reuses the shuffles).
 
 Stages, in data order::
@@ -67,6 +67,11 @@ class FormPipeline:
     def form_files(self) -> DataFrame:
         return forms.scope_submitters(self.tables.form_files, self.submitters)
 
+    @cached_property
+    def sheet_rows(self) -> DataFrame:
+        """The grid, pruned at the scan to the submitters of this run."""
+        return forms.scope_submitters(self.tables.sheet_rows, self.submitters)
+
     @cached_property
     def files(self) -> DataFrame:
         """Deliveries processed by this run (file_id, submitter, source_file, as_of, received_at)."""
@@ -91,7 +96,7 @@ class FormPipeline:
     @cached_property
     def processed_rows(self) -> DataFrame:
         """Grid rows of the processed deliveries (copies included)."""
-        return self.tables.sheet_rows.join(self.files.select("file_id"), "file_id", "left_semi")
+        return self.sheet_rows.join(self.files.select("file_id"), "file_id", "left_semi")
 
     @cached_property
     def grid_checks(self) -> DataFrame:
@@ -104,11 +109,11 @@ class FormPipeline:
     # ---- layout -------------------------------------------------------------------------
     @cached_property
     def head(self) -> DataFrame:
-        return layout.head_rows(self.tables.sheet_rows, self.files, self.rules)
+        return layout.head_rows(self.sheet_rows, self.files, self.rules)
 
     @cached_property
     def sheets(self) -> DataFrame:
-        chosen = layout.sheet_select(self.head, self.rules)
+        chosen = layout.sheet_select(self.processed_rows, self.rules)
         return self._cut(chosen.join(self.quarantined, "file_id", "left_anti"))
 
     @cached_property
@@ -160,7 +165,7 @@ class FormPipeline:
     # ---- lines --------------------------------------------------------------------------
     @cached_property
     def body(self) -> DataFrame:
-        return layout.body_rows(self.tables.sheet_rows, self.layouts)
+        return layout.body_rows(self.sheet_rows, self.layouts)
 
     @cached_property
     def canonical(self) -> DataFrame:

@@ -33,7 +33,7 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job state: the session's checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can reach. Only when it is
-    unset (local runs and tests) does this set a fresh local one.
+    unset and the master is local (development and tests) does this set a fresh local one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -42,6 +42,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return str(current.get()).rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     path = tempfile.mkdtemp(prefix="promoflow-")
     spark.sparkContext.setCheckpointDir(path)
     return path

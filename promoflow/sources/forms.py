@@ -17,11 +17,11 @@ FORM_KEY = ("submitter", "source_file")
 SECONDS_PER_DAY = 86_400
 
 
-def scope_submitters(form_files: DataFrame, submitters: Sequence[str] | None) -> DataFrame:
+def scope_submitters(rows: DataFrame, submitters: Sequence[str] | None) -> DataFrame:
     """Keep only the listed submitters (exact names). The filter reaches the Parquet scan."""
     if submitters is None:
-        return form_files
-    return form_files.where(F.col("submitter").isin(list(submitters)))
+        return rows
+    return rows.where(F.col("submitter").isin(list(submitters)))
 
 
 def latest_revisions(form_files: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def late_arrivals(form_files: DataFrame, max_lag_seconds: int = 7 * SECONDS_PER_
     """Deliveries received more than ``max_lag_seconds`` after their last save."""
     lag = F.expr("timestampdiff(SECOND, modified_at, received_at)")
     ranked = delivery_ranks(form_files)
-    return ranked.where(lag > F.lit(max_lag_seconds)).select(
+    return ranked.where(F.expr(f"received_at > modified_at + INTERVAL {max_lag_seconds} SECOND")).select(
         "file_id",
         "submitter",
         "source_file",

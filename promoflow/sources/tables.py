@@ -64,7 +64,7 @@ class FormTables:
     def read(spark: SparkSession, tables_dir: str) -> FormTables:
         """Read ``<tables_dir>/{sheet_rows,form_files,customer_dim}.parquet``."""
         dim_path = os.path.join(tables_dir, "customer_dim.parquet")
-        dim = spark.read.parquet(dim_path) if _exists(spark, dim_path) else None
+        dim = spark.read.parquet(dim_path) if path_exists(spark, dim_path) else None
         return FormTables(
             sheet_rows=spark.read.parquet(os.path.join(tables_dir, "sheet_rows.parquet")),
             form_files=spark.read.parquet(os.path.join(tables_dir, "form_files.parquet")),
@@ -72,7 +72,7 @@ class FormTables:
         )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
