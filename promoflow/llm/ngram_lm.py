@@ -248,7 +248,7 @@ def train(texts: DataFrame) -> Mixture:
         shares = weights[levels] * estimates
         shares *= (n / shares.sum(axis=1))[:, None]
         # One token of each kind is added, so that no part of the mixture vanishes.
-        weights = np.stack([np.bincount(levels, s, minlength=LEVELS) for s in shares.T], axis=1) + 1
+        weights = np.stack([np.bincount(levels, s, minlength=LEVELS) for s in shares.T], axis=1) + 1.0
         weights /= weights.sum(axis=1, keepdims=True)
     if not vocabulary.tokens:
         weights[:] = (0, 0, 1)
