@@ -27,7 +27,7 @@ from promoflow.storage import written_table
 
 # A word is frequent from one token in so many, a pair from one in so many: bounds of both tables.
 FREQUENT_WORD, FREQUENT_PAIR = 1_000_000, 50_000
-TEXT_STEP, TOKENS_PER_PART = 6_000_000, 3_000_000
+TEXT_STEP, TOKENS_PER_PART = 4_000_000, 1_000_000
 END = xxhash.xxh3_64_intdigest(b"")
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 EM_ROUNDS = 60
