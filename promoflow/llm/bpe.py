@@ -66,6 +66,7 @@ class BacktrackingEncoder:
         self._lengths = np.fromiter(map(len, parts), np.int64, len(parts))
         self._offsets = np.cumsum(self._lengths) - self._lengths
         self._texts = np.frombuffer(b"".join(parts), np.uint8)
+        self._decimals = [str(i) for i in range(len(parts))]
 
     def _stays_apart(self, left: int, right: int) -> bool:
         """Whether merging by rank leaves a boundary between two neighbouring entries.
@@ -88,35 +89,44 @@ class BacktrackingEncoder:
                 undone, right = right + 1, right_half
 
     def _fits(self, left: int, right: int) -> bool:
-        known = self._compatible.get((left, right))
-        if known is None:
-            if len(self._compatible) >= KEPT_PAIRS:
-                self._compatible.clear()
-            known = self._compatible[left, right] = self._stays_apart(left, right)
+        """Looks a new pair up and adds it to the table."""
+        if len(self._compatible) >= KEPT_PAIRS:
+            self._compatible.clear()
+        known = self._compatible[left, right] = self._stays_apart(left, right)
         return known
 
     def _entries(self, word: str) -> list[int]:
         """The entries of one pre-token, which ends in WORD_END."""
+        length, shorter, compatible = self._length, self._shorter, self._compatible
         longest = [-1] * len(word)
         for end, entry in self._automaton.iter(word):
-            longest[end + 1 - self._length[entry]] = entry  # later matches end later, so are longer
+            longest[end + 1 - length[entry]] = entry  # later matches end later, so are longer
+        entry = longest[0]
+        if length[entry] == len(word):
+            return [entry]
         found: list[int] = []
         dead = bytearray(len(word) + 1)
-        at, entry = 0, longest[0]
+        at, last = 0, -1
         while True:
-            while entry >= 0 and (dead[at + self._length[entry]] or found and not self._fits(found[-1], entry)):
-                entry = self._shorter[entry]
+            while entry >= 0:
+                if not dead[at + length[entry]]:
+                    fits = last < 0 or compatible.get((last, entry))
+                    if fits is None:
+                        fits = self._fits(last, entry)
+                    if fits:
+                        break
+                entry = shorter[entry]
             if entry >= 0:
                 found.append(entry)
-                at += self._length[entry]
+                at += length[entry]
                 if at == len(word):
                     return found
-                entry = longest[at]
+                last, entry = entry, longest[at]
             else:
                 dead[at] = 1
-                last = found.pop()
-                at -= self._length[last]
-                entry = self._shorter[last]
+                undone = found.pop()
+                at -= length[undone]
+                last, entry = found[-1] if found else -1, shorter[undone]
 
     def encode_piece(self, piece: str) -> bytes:
         """Ids of one pre-token, as little-endian unsigned 32-bit numbers."""
@@ -132,6 +142,10 @@ class BacktrackingEncoder:
         at += np.arange(ends[-1])
         return self._texts[at][:-1].tobytes()
 
+    def decimal(self, ids: np.ndarray) -> str:
+        """The ids in decimal, joined by spaces."""
+        return " ".join(map(self._decimals.__getitem__, ids.tolist()))
+
 
 @lru_cache(maxsize=2)
 def backtracking_encoder(tokenizer: str) -> tuple[BacktrackingEncoder, WordEncoder]:
@@ -147,7 +161,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     A null or empty text has no ids and decodes to the empty text. ``ids`` holds little-endian
     unsigned 32-bit numbers.
     """
-    return _per_text(docs, tokenizer, "doc_id long, n_tokens long, ids binary, decoded binary", lambda ids, decoded: (ids, decoded))
+    return _per_text(docs, tokenizer, "doc_id long, n_tokens long, ids binary, decoded binary", lambda encoder, ids: (ids.tobytes(), encoder.decode(ids)))
 
 
 def encoding_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -156,9 +170,8 @@ def encoding_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     ``ids_sha256`` is the digest of the decimal ids joined by single spaces.
     """
 
-    def digests(ids: bytes, decoded: bytes) -> tuple[str, str]:
-        decimal = " ".join(map(str, np.frombuffer(ids, "<u4").tolist()))
-        return hashlib.sha256(decimal.encode()).hexdigest(), hashlib.sha256(decoded).hexdigest()
+    def digests(encoder: BacktrackingEncoder, ids: np.ndarray) -> tuple[str, str]:
+        return hashlib.sha256(encoder.decimal(ids).encode()).hexdigest(), hashlib.sha256(encoder.decode(ids)).hexdigest()
 
     return _per_text(docs, tokenizer, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
 
@@ -172,8 +185,8 @@ def _per_text(docs: DataFrame, tokenizer: str, schema: str, result) -> DataFrame
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 rows = []
                 for text in part.column(1):
-                    ids = words.encode(text.as_py())
-                    rows.append((len(ids) // 4, *result(ids, encoder.decode(np.frombuffer(ids, "<u4")))))
+                    ids = np.frombuffer(words.encode(text.as_py()), "<u4")
+                    rows.append((len(ids), *result(encoder, ids)))
                 columns = [pa.array(c) for c in zip(*rows, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
 
