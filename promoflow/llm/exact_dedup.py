@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from promoflow.operators.joins import broadcast_if_small
 from promoflow.storage import new_folder, written_table
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each partition has a store of its own, which would otherwise reserve megabytes for its logs.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256_hex(text: Column) -> Column:
@@ -41,18 +44,20 @@ class DigestState:
     def absorb(self, keys: DataFrame) -> None:
         """Add rows of (doc_id, digest, locator) to the state."""
         keys.write.mode("append").parquet(f"{self.folder}/keys")
-        before = self.spark.conf.get(STATE_PROVIDER, None)
-        self.spark.conf.set(STATE_PROVIDER, ROCKSDB)
+        before = {name: self.spark.conf.get(name, None) for name in STATE_SETTINGS}
+        for name, value in STATE_SETTINGS.items():
+            self.spark.conf.set(name, value)
         try:
             arriving = self.spark.readStream.schema(keys.schema).parquet(f"{self.folder}/keys")
             self._keepers(arriving).writeStream.format("noop").outputMode("update").option(
                 "checkpointLocation", f"{self.folder}/state"
             ).trigger(availableNow=True).start().awaitTermination()
         finally:
-            if before is None:
-                self.spark.conf.unset(STATE_PROVIDER)
-            else:
-                self.spark.conf.set(STATE_PROVIDER, before)
+            for name, value in before.items():
+                if value is None:
+                    self.spark.conf.unset(name)
+                else:
+                    self.spark.conf.set(name, value)
 
     @staticmethod
     def _keepers(keys: DataFrame) -> DataFrame:
