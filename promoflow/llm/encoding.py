@@ -81,8 +81,11 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, words_of(text or "")))
 
     def __missing__(self, word: str) -> bytes:
-        parts = self._special_pattern.split(word) if self._special_pattern else [word]
-        self[word] = ids = b"".join(self._special.get(part) or self._part(part) for part in parts)
+        if self._special_pattern and self._special_pattern.search(word):
+            ids = b"".join(self._special.get(part) or self._part(part) for part in self._special_pattern.split(word))
+        else:
+            ids = self._part(word)
+        self[word] = ids
         return ids
 
     def _part(self, part: str) -> bytes:
@@ -108,9 +111,10 @@ def word_encoder(tokenizer: str) -> WordEncoder:
     missing = [bytes([b]) for b in range(256) if bytes([b]) not in ranks]
     ranks |= {b: len(model["vocab"]) + i for i, b in enumerate(missing)}
     merges = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+    as_bytes = [i.to_bytes(4, "little") for i in range(len(model["vocab"]) + len(missing))]
 
     @lru_cache(maxsize=KEPT_WORDS // 4)
     def encode_piece(piece: str) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in merges.encode_ordinary(piece + PIECE_END))
+        return b"".join([as_bytes[i] for i in merges.encode_ordinary(piece + PIECE_END)])
 
     return WordEncoder(tokenizer, encode_piece)
