@@ -18,7 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from promoflow.llm.encoding import KEPT_WORDS, WordEncoder, alphabet
+from promoflow.llm.encoding import ENCODED_BYTES, KEPT_WORDS, WordEncoder, alphabet
+from promoflow.llm.text_bytes import text_bytes
 
 # Stands for the end-of-word suffix inside the automaton, where characters up to 255 stand for bytes.
 WORD_END = "\u0100"
@@ -151,7 +152,8 @@ class BacktrackingEncoder:
 def backtracking_encoder(tokenizer: str) -> tuple[BacktrackingEncoder, WordEncoder]:
     """This worker's encoder for a tokenizer file's content, and its cache of words."""
     encoder = BacktrackingEncoder(tokenizer)
-    return encoder, WordEncoder(tokenizer, lru_cache(maxsize=KEPT_WORDS // 4)(encoder.encode_piece))
+    encode_piece = lru_cache(maxsize=KEPT_WORDS // 4)(encoder.encode_piece)
+    return encoder, WordEncoder(tokenizer, lambda pieces: list(map(encode_piece, pieces)))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -181,13 +183,10 @@ def _per_text(docs: DataFrame, tokenizer: str, schema: str, result) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, words = backtracking_encoder(tokenizer)
-        for batch in batches:
-            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                rows = []
-                for text in part.column(1):
-                    ids = np.frombuffer(words.encode(text.as_py()), "<u4")
-                    rows.append((len(ids), *result(encoder, ids)))
-                columns = [pa.array(c) for c in zip(*rows, strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
+        for part in (part for batch in batches for part, _, _ in text_bytes(batch, 1, ENCODED_BYTES)):
+            tokens, places = words.encode_all(part.column(1))
+            texts = (tokens[first:last] for first, last in zip(places, places[1:], strict=False))
+            columns = zip(*((len(ids), *result(encoder, ids)) for ids in texts), strict=True)
+            yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, columns)], names)
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(run, schema)

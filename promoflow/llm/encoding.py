@@ -13,13 +13,18 @@ import re
 from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Words kept per worker before it starts afresh, at about 200 bytes each.
 KEPT_WORDS = 600_000
-# Characters that str.split() takes for white space and the tokenizer does not.
+# Text whose words are looked up together, as most of them repeat.
+ENCODED_BYTES = 8_000_000
+# Characters that Arrow takes for white space and the tokenizer does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 WORD = re.compile("[^\t-\r \x85\xa0  -     　]+")
 
@@ -43,11 +48,24 @@ def tokenizer_json(folder: str | None = None, name: str = WORD_TOKENIZER) -> str
         return f.read()
 
 
-def words_of(text: str) -> list[str]:
-    """The text's words as the tokenizer separates them."""
-    if any(c in text for c in SEPARATORS):
-        return WORD.findall(text)
-    return text.split()
+def words_of(texts: pa.LargeStringArray) -> pa.ListArray:
+    """Each text's words as the tokenizer separates them; empty words may stand at either end."""
+    if pc.any(pc.match_substring_regex(texts, f"[{SEPARATORS}]")).as_py():
+        return pa.array(map(WORD.findall, texts.to_pylist()), pa.list_(pa.large_string()))
+    return pc.utf8_split_whitespace(texts)
+
+
+def gathered(ids: np.ndarray, lengths: np.ndarray, words: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Puts the ids of a list of words together.
+
+    ``ids`` holds the ids of the distinct words, each ``lengths`` long; ``words`` numbers the words
+    of all texts, and ``texts`` says at which word each text starts and ends.
+    """
+    starts = np.cumsum(lengths) - lengths
+    ends = np.concatenate([[0], np.cumsum(lengths[words])])
+    at = np.repeat(starts[words] - ends[:-1], lengths[words])
+    at += np.arange(ends[-1])
+    return ids[at], ends[texts]
 
 
 def alphabet() -> dict[str, int]:
@@ -60,15 +78,15 @@ def alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class WordEncoder(dict):
-    """Word -> its ids as little-endian unsigned 32-bit numbers, filled on demand.
+class WordEncoder:
+    """Ids of texts as little-endian unsigned 32-bit numbers. Words met before are looked up.
 
-    ``encode_piece`` gives the ids of one lower-case piece (letters, one digit, or signs).
+    ``encode_pieces`` gives the ids of each lower-case piece (letters, one digit, or signs).
     """
 
-    def __init__(self, tokenizer: str, encode_piece: Callable[[str], bytes]):
-        super().__init__()
-        self._encode_piece = encode_piece
+    def __init__(self, tokenizer: str, encode_pieces: Callable[[list[str]], list[bytes]]):
+        self._known: dict[str, bytes] = {}
+        self._encode_pieces = encode_pieces
         self._library = Tokenizer.from_str(tokenizer)
         self._special = {t["content"]: t["id"].to_bytes(4, "little") for t in json.loads(tokenizer)["added_tokens"]}
         self._special_pattern = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
@@ -76,23 +94,53 @@ class WordEncoder(dict):
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; none for a null text."""
-        if len(self) > KEPT_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, words_of(text or "")))
-
-    def __missing__(self, word: str) -> bytes:
-        if self._special_pattern and self._special_pattern.search(word):
-            ids = b"".join(self._special.get(part) or self._part(part) for part in self._special_pattern.split(word))
-        else:
-            ids = self._part(word)
-        self[word] = ids
-        return ids
-
-    def _part(self, part: str) -> bytes:
-        if LATIN.fullmatch(part):
-            return b"".join(map(self._encode_piece, LATIN_PIECE.findall(part.lower())))
-        pieces = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(part)) if part else []
-        return b"".join(self._encode_piece(bytes(map(self._byte.__getitem__, piece)).decode()) for piece, _ in pieces)
+        return b"".join(self._ids(WORD.findall(text or "")))
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and the places where each text starts and ends.
+
+        A null text has no ids. The second array has one entry more than there are texts.
+        """
+        split = words_of(texts.cast(pa.large_string()).fill_null(""))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        parts = self._ids(distinct)
+        ids = np.frombuffer(b"".join(parts), "<u4")
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        return gathered(ids, lengths, words.indices.to_numpy(), split.offsets.to_numpy())
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        new = set(words).difference(self._known)
+        if len(self._known) + len(new) > KEPT_WORDS:
+            self._known.clear()
+            new = set(words)
+        if new:
+            self._learn(list(new))
+        return list(map(self._known.__getitem__, words))
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes new words, all at once."""
+        joined = "\n".join(words)
+        if self._special_pattern and self._special_pattern.search(joined):
+            for word in filter(self._special_pattern.search, words):
+                parts = self._special_pattern.split(word)
+                self._known[word] = b"".join(self._special.get(p) or b"".join(self._encode_pieces(self._pieces(p, p.lower()))) for p in parts if p)
+            words = [word for word in words if word not in self._known]
+            joined = "\n".join(words)
+        pieces, ends = [], []
+        for word, lower in zip(words, joined.lower().split("\n"), strict=False):
+            pieces += self._pieces(word, lower)
+            ends.append(len(pieces))
+        ids, start = self._encode_pieces(pieces), 0
+        for word, end in zip(words, ends, strict=True):
+            self._known[word] = ids[start] if end == start + 1 else b"".join(ids[start:end])
+            start = end
+
+    def _pieces(self, word: str, lower: str) -> list[str]:
+        if LATIN.fullmatch(word):
+            return [lower] if lower.isalpha() else LATIN_PIECE.findall(lower)
+        pieces = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(word))
+        return [bytes(map(self._byte.__getitem__, piece)).decode() for piece, _ in pieces]
 
 
 @lru_cache(maxsize=2)
@@ -111,10 +159,15 @@ def word_encoder(tokenizer: str) -> WordEncoder:
     missing = [bytes([b]) for b in range(256) if bytes([b]) not in ranks]
     ranks |= {b: len(model["vocab"]) + i for i, b in enumerate(missing)}
     merges = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
-    as_bytes = [i.to_bytes(4, "little") for i in range(len(model["vocab"]) + len(missing))]
-
-    @lru_cache(maxsize=KEPT_WORDS // 4)
-    def encode_piece(piece: str) -> bytes:
-        return b"".join([as_bytes[i] for i in merges.encode_ordinary(piece + PIECE_END)])
-
-    return WordEncoder(tokenizer, encode_piece)
+    last = np.zeros(len(model["vocab"]) + len(missing), bool)
+    last[[i for entry, i in ranks.items() if entry.endswith(PIECE_END.encode())]] = True
+
+    def encode_pieces(pieces: list[str]) -> list[bytes]:
+        if not pieces:
+            return []
+        ids = merges.encode_to_numpy(PIECE_END.join(pieces) + PIECE_END, disallowed_special=())
+        ends = (4 * np.flatnonzero(last[ids]) + 4).tolist()
+        data = ids.astype("<u4").tobytes()
+        return [data[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+
+    return WordEncoder(tokenizer, encode_pieces)

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promoflow.llm.encoding import word_encoder
+from promoflow.llm.encoding import ENCODED_BYTES, word_encoder
+from promoflow.llm.text_bytes import text_bytes
 from promoflow.storage import written_table
 
 SEQUENCE_TOKENS = 4096
@@ -42,10 +43,11 @@ def pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        for batch in batches:
+        for part in (part for batch in batches for part, _, _ in text_bytes(batch, 1, ENCODED_BYTES)):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.encode(text.as_py()) + end
+            tokens, places = encoder.encode_all(part.column(1))
+            for doc_id, first, last in zip(part.column(0).to_pylist(), places, places[1:], strict=False):
+                ids = tokens[first:last].tobytes() + end
                 for i, at in enumerate(range(0, len(ids), 4 * size)):
                     piece = ids[at : at + 4 * size]
                     rows.append((doc_id, i, at // 4, len(piece) // 4, zlib.crc32(piece)))

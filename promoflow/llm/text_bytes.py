@@ -11,7 +11,7 @@ import pyarrow as pa
 STEP_BYTES = 2_000_000
 
 
-def text_bytes(batch: pa.RecordBatch, column: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def text_bytes(batch: pa.RecordBatch, column: int, step: int = STEP_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batch with their texts' bytes and the places where each text starts and ends.
 
     A null text counts as empty. The starts array has one entry more than the slice has rows.
@@ -21,7 +21,7 @@ def text_bytes(batch: pa.RecordBatch, column: int) -> Iterator[tuple[pa.RecordBa
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     at = 0
     while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + STEP_BYTES, "right")) - 1)
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + step, "right")) - 1)
         end = min(end, len(texts))
         yield batch.slice(at, end - at), data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at]
         at = end

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -97,6 +98,16 @@ def test_encoders_equal_the_library(docs, tokenizer):
         assert np.frombuffer(word_encoder(tokenizer).encode(r["text"]), "<u4").tolist() == ids
 
 
+def test_words_of_all_letters_and_spaces_encode_as_in_the_library(tokenizer):
+    # Made-up words around every character up to the common CJK signs.
+    texts = [f"A{chr(c)}b {chr(c)}" for c in range(1, 0x3100)] + ["IT'S 12¾", "", None]
+    library = Tokenizer.from_str(tokenizer)
+    ids, places = word_encoder(tokenizer).encode_all(pa.array(texts))
+    for text, start, end in zip(texts, places, places[1:], strict=False):
+        expected = library.encode(text or "", add_special_tokens=False).ids
+        assert ids[start:end].tolist() == expected == np.frombuffer(word_encoder(tokenizer).encode(text), "<u4").tolist()
+
+
 def test_edited_counts_equal_fresh_counts(docs, tokenizer):
     made = [(3, 0, " new "), (700, 900, ""), (99_999_999, 5, "end"), (0, 2, None)]
     edits = F.array(*[F.struct(*(F.lit(v).cast(k).alias(n) for v, k, n in zip(e, ("int", "int", "string"), ("start", "removed", "inserted")))) for e in made])
