@@ -4,15 +4,17 @@ The model mixes maximum-likelihood estimates of the pair, of the word and of the
 The mixture depends on how often the context occurs and is learned by expectation-maximisation on
 held-out counts: each training token is predicted from the counts without itself.
 
-Frequent words (at least one token in a million) are contexts of their own, all rarer ones share
-one context, so the table of contexts is bounded at any corpus size. Counts cover all training
-texts. Tokens travel to their counts in sorted, delta-coded blocks; pairs so common that they would
-crowd one task are few, and are scored where the text is read.
+Every word is a context of its own, and counts cover all training texts. The counts of frequent
+words (at least one token in a million) are known everywhere, a table bounded at any corpus size.
+Those of rarer words are counted in the part of the tokens that the word's hash names. Tokens travel
+there in sorted, delta-coded blocks. A token whose word and context are both rare asks in two parts,
+and the answers meet where its text is summed up. Pairs so common that they would crowd one task are
+few, and are scored where the text is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -33,7 +35,10 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)
 EM_ROUNDS = 60
 LEVELS = 40
 
-BLOCK = "part int, batch long, pairs binary, pair_refs binary, words binary, contexts binary, word_refs binary, doc_ids binary, sums binary"
+BLOCK = (
+    "part int, batch long, pairs binary, pair_refs binary, words binary, word_contexts binary, word_refs binary, "
+    "contexts binary, context_words binary, context_refs binary, doc_ids binary, sums binary"
+)
 NAMES = [c.split()[0] for c in BLOCK.split(", ")]
 
 
@@ -84,7 +89,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
 class Vocabulary:
     """Training totals and the frequent words: hashes in order, with counts.
 
-    Context numbers: a frequent word's place, then one for all rarer words, then the text's start.
+    A frequent word's number is its place, any other word's is its hash; a hash as low as a place is
+    as unlikely as two equal hashes. As a context, the text's start has the number after the places.
     """
 
     words: np.ndarray
@@ -95,58 +101,71 @@ class Vocabulary:
 
     @staticmethod
     def of(counts: DataFrame) -> Vocabulary:
-        tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+        ends = F.sum(F.when(F.col("word") == int(np.uint64(END).astype(np.int64)), F.col("n")))
+        tokens, distinct, texts = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(ends, F.lit(0))).first()
         frequent = counts.where(F.col("n") >= max(1, tokens / FREQUENT_WORD)).toPandas()
         words, n = frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
         order = np.argsort(words)
-        words, n = words[order], n[order]
-        return Vocabulary(words, n, tokens, distinct, int(n[words == END].sum()))
+        return Vocabulary(words[order], n[order], tokens, distinct, texts)
 
     @property
     def contexts(self) -> int:
-        return len(self.words) + 2
+        return len(self.words) + 1
 
     def context_counts(self) -> np.ndarray:
-        return np.concatenate([self.counts, [self.tokens - self.counts.sum(), self.texts]])
+        return np.append(self.counts, self.texts)
 
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        """The place of each word, or the number of frequent words for all rarer ones."""
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
+            return hashes
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, len(self.words))
+        return np.where(self.words[at] == hashes, at.astype(np.uint64), hashes)
 
-    def tokenize(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: hash, place and context; and the tokens per text."""
+    def tokenize(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: number of the word and of its context; and the tokens per text."""
         hashes, lengths = token_hashes(texts)
-        places = self.places(hashes)
-        contexts = np.roll(places, 1)
-        contexts[np.cumsum(lengths) - lengths] = self.contexts - 1
-        return hashes, places, contexts, lengths
+        words = self.numbers(hashes)
+        contexts = np.roll(words, 1)
+        contexts[np.cumsum(lengths) - lengths] = len(self.words)
+        return words, contexts, lengths
 
 
 @dataclass
 class Mixture:
-    """The model: weights of pair, word and empty context for each level of context frequency."""
+    """Weights of pair, word and empty context for each level of context frequency."""
 
-    vocabulary: Vocabulary
     weights: np.ndarray
-    pairs: np.ndarray
-    pair_counts: np.ndarray
+    tokens: int
+    distinct: int
 
-    def log_probability(self, in_pair: np.ndarray, of_word: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        v = self.vocabulary
-        before = v.context_counts()[contexts]
+    def log_probability(self, in_pair: np.ndarray, of_word: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """From the counts of the pair, the word and the context."""
         weight = self.weights[level(before)]
         of_pair = in_pair / np.maximum(before, 1)
-        return np.log10(weight[:, 0] * of_pair + weight[:, 1] * of_word / max(v.tokens, 1) + weight[:, 2] / (v.distinct + 1))
+        return np.log10(weight[:, 0] * of_pair + weight[:, 1] * of_word / max(self.tokens, 1) + weight[:, 2] / (self.distinct + 1))
 
-    def sums(self, docs: np.ndarray, size: int, in_pair: np.ndarray, of_word: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    def sums(self, docs: np.ndarray, size: int, in_pair: np.ndarray, of_word: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Per document: known tokens, base score and score."""
-        v = self.vocabulary
-        base = np.log10((of_word + 1) / (v.tokens + v.distinct + 1))
-        columns = (of_word > 0, base, self.log_probability(in_pair, of_word, contexts))
-        return np.stack([np.bincount(docs, c, minlength=size) for c in columns])
+        base = np.log10((of_word + 1) / (self.tokens + self.distinct + 1))
+        columns = (of_word > 0, base, self.log_probability(in_pair, of_word, before))
+        return np.stack([np.bincount(docs, c, minlength=size) for c in columns], dtype=np.float64)
+
+
+@dataclass
+class FrequentPairs:
+    """Pairs of frequent words (word times contexts plus context) in order, with counts."""
+
+    pairs: np.ndarray
+    counts: np.ndarray
+
+    def find(self, words: np.ndarray, contexts: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+        """Which tokens form a frequent pair, and the counts of those pairs."""
+        if not len(self.pairs):
+            return np.zeros(len(words), bool), np.zeros(len(words))
+        near = (words < vocabulary.contexts) & (contexts < vocabulary.contexts)
+        pairs = np.where(near, words * np.uint64(vocabulary.contexts) + contexts, 0).astype(np.int64)
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return near & (self.pairs[at] == pairs), self.counts[at]
 
 
 def level(counts: np.ndarray) -> np.ndarray:
@@ -154,20 +173,26 @@ def level(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(np.maximum(counts, 1)).astype(np.int64), LEVELS - 1)
 
 
-def _blocks(batch: int, parts: int, vocabulary: Vocabulary, hashes, places, contexts, refs) -> Iterator[dict]:
-    """One row per part with its tokens. Pairs of frequent words are spread as pairs, rare words as words."""
-    rare = places == len(vocabulary.words)
-    pairs = (places * vocabulary.contexts + contexts)[~rare].astype(np.uint64)
+def _blocks(batch: int, parts: int, vocabulary: Vocabulary, words, contexts, refs, ask_contexts: bool) -> Iterator[dict]:
+    """One row per part with its tokens.
+
+    Pairs of frequent words are spread as pairs, tokens with a rare word by the word, others by their
+    rare context. With ``ask_contexts``, tokens where both are rare go to the context's part as well.
+    """
+    rare, after_rare = words >= vocabulary.contexts, contexts >= vocabulary.contexts
+    near, by_context = ~(rare | after_rare), after_rare if ask_contexts else after_rare & ~rare
+    followers = np.where(rare, len(vocabulary.words), words)[by_context].astype(np.uint32)
     rows: dict[int, dict] = {}
     for keys, columns in (
-        (pairs, {"pairs": None, "pair_refs": refs[~rare]}),
-        (hashes[rare], {"words": None, "contexts": contexts[rare].astype(np.uint32), "word_refs": refs[rare]}),
+        (words[near] * np.uint64(vocabulary.contexts) + contexts[near], {"pairs": None, "pair_refs": refs[near]}),
+        (words[rare], {"words": None, "word_contexts": contexts[rare], "word_refs": refs[rare]}),
+        (contexts[by_context], {"contexts": None, "context_words": followers, "context_refs": refs[by_context]}),
     ):
         order = np.argsort(keys)
         to = (((keys[order] * SPREAD) >> np.uint64(33)) % np.uint64(parts)).astype(np.uint16 if parts < 65536 else np.uint32)
         by_part = np.argsort(to, kind="stable")
         order, to = order[by_part], to[by_part]
-        edges = np.flatnonzero(np.diff(to, prepend=-1 if len(to) else 0, append=-1).astype(np.int64)) if len(to) else []
+        edges = np.flatnonzero(np.diff(to.astype(np.int64), prepend=-1, append=-1)) if len(to) else []
         for start, end in zip(edges[:-1], edges[1:], strict=True):
             own = order[start:end]
             row = rows.setdefault(int(to[start]), {"part": int(to[start]), "batch": batch})
@@ -198,47 +223,117 @@ def _totals(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return distinct, at, np.bincount(at, n, minlength=len(distinct)).astype(np.int64)
 
 
-def _pair_statistics(texts: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFrame:
+@dataclass
+class Counted:
+    """Tokens of a part with the row each came from and the counts of pair, word and context."""
+
+    refs: np.ndarray
+    rows: np.ndarray
+    in_pair: np.ndarray
+    of_word: np.ndarray
+    before: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> Counted:
+        return Counted(*(getattr(self, f)[chosen] for f in self.__dataclass_fields__))
+
+
+def _count(table: pa.Table, vocabulary: Vocabulary, weigh: Callable[[np.ndarray], np.ndarray]) -> tuple[Counted, Counted, np.ndarray, Counted, np.ndarray]:
+    """All counts that a part can tell; ``weigh`` gives the training tokens that a ref stands for.
+
+    Returns the tokens with all three counts; those whose context is counted elsewhere, and their
+    contexts; those whose word is counted elsewhere; and the pairs of frequent words, which are the
+    first of the tokens with all counts.
+    """
+    pairs, refs, rows = _gather(table, "pairs", ("pair_refs", np.uint32))
+    _, at, n = _totals(pairs, weigh(refs))
+    places, contexts = np.divmod(pairs.astype(np.int64), vocabulary.contexts)
+    before = vocabulary.context_counts()
+    near = Counted(refs, rows, n[at], vocabulary.counts[places], before[contexts])
+
+    words, contexts, refs, rows = _gather(table, "words", ("word_contexts", np.uint64), ("word_refs", np.uint32))
+    known, at, of_known = _totals(words, weigh(refs))
+    far = contexts >= vocabulary.contexts
+    context_count = before[np.where(far, 0, contexts).astype(np.int64)]
+    rare = Counted(refs, rows, _in_pairs(at, contexts, weigh(refs)), of_known[at], context_count)
+    far_contexts = contexts[far]
+
+    # Every rare context is also a word of its text, so it is among the known ones.
+    contexts, followers, refs, rows = _gather(table, "contexts", ("context_words", np.uint32), ("context_refs", np.uint32))
+    at, unknown = np.searchsorted(known, contexts), followers == len(vocabulary.words)
+    of_follower = np.append(vocabulary.counts, 0)[followers]
+    after_rare = Counted(refs, rows, _in_pairs(at, followers, weigh(refs)), of_follower, of_known[at])
+
+    whole = [near, rare.where(~far), after_rare.where(~unknown)]
+    joined = Counted(*(np.concatenate([getattr(c, f) for c in whole]) for f in Counted.__dataclass_fields__))
+    return joined, rare.where(far), far_contexts, after_rare.where(unknown), pairs
+
+
+def _in_pairs(words: np.ndarray, others: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Each token's count of its pair of numbered word and other word."""
+    distinct, at = np.unique(others, return_inverse=True)
+    _, at, totals = _totals(words * len(distinct) + at, n)
+    return totals[at]
+
+
+CELLS = "cell long, n double, of_pair double, of_word double"
+
+
+def _cells(tokens: int, n: np.ndarray, in_pair: np.ndarray, of_word: np.ndarray, before: np.ndarray) -> list[np.ndarray]:
+    """Histogram of the held-out estimates of pair and word, by level of the context."""
+    of_pair, of_word = (in_pair - 1) / np.maximum(before - 1, 1), (of_word - 1) / max(tokens - 1, 1)
+    step = [np.floor(2 * np.log2(np.maximum(x, 2.0**-60))).astype(np.int64) + 120 for x in (of_pair, of_word)]
+    cells, at = np.unique((level(before) * 128 + step[0]) * 128 + step[1], return_inverse=True)
+    return [cells, *(np.bincount(at, n * x, minlength=len(cells)) for x in (1, of_pair, of_word))]
+
+
+def _pair_statistics(texts: DataFrame, counts: DataFrame, vocabulary: Vocabulary, parts: int) -> DataFrame:
     """Of all training pairs: histograms of their held-out estimates, and the most frequent pairs."""
+    tokens = vocabulary.tokens
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, step in _text_steps(batches):
-            hashes, places, contexts, _ = vocabulary.tokenize(step)
-            _, first, n = np.unique(hashes * SPREAD + contexts.astype(np.uint64), return_index=True, return_counts=True)
-            rows = list(_blocks(0, parts, vocabulary, hashes[first], places[first], contexts[first], n.astype(np.uint32)))
+            words, contexts, _ = vocabulary.tokenize(step)
+            _, first, n = np.unique(words * SPREAD + contexts, return_index=True, return_counts=True)
+            rows = list(_blocks(0, parts, vocabulary, words[first], contexts[first], n.astype(np.uint32), ask_contexts=False))
             if rows:
                 yield _table(rows)
 
     def summarise(table: pa.Table) -> pa.Table:
-        pairs, n, _ = _gather(table, "pairs", ("pair_refs", np.uint32))
-        pairs, _, in_pair = _totals(pairs, n)
-        places, contexts = np.divmod(pairs.astype(np.int64), vocabulary.contexts)
-        words, rare_contexts, n, _ = _gather(table, "words", ("contexts", np.uint32), ("word_refs", np.uint32))
-        _, at, of_word = _totals(words, n)
-        rare, _, in_rare = _totals(at * vocabulary.contexts + rare_contexts, n)
-        rare_at, rare_contexts = np.divmod(rare, vocabulary.contexts)
-        in_all = np.concatenate([in_pair, in_rare])
-        before = vocabulary.context_counts()[np.concatenate([contexts, rare_contexts])]
-        of_pair = (in_all - 1) / np.maximum(before - 1, 1)
-        of_word = (np.concatenate([vocabulary.counts[places], of_word[rare_at]]) - 1) / max(vocabulary.tokens - 1, 1)
-        step = [np.floor(2 * np.log2(np.maximum(x, 2.0**-60))).astype(np.int64) + 120 for x in (of_pair, of_word)]
-        cells, at = np.unique((level(before) * 128 + step[0]) * 128 + step[1], return_inverse=True)
-        held = [np.bincount(at, in_all * x, minlength=len(cells)) for x in (1, of_pair, of_word)]
-        often = in_pair >= max(2, vocabulary.tokens / FREQUENT_PAIR)
-        columns = [np.concatenate([cells, -1 - pairs[often].astype(np.int64)])]
-        columns += [np.concatenate([held[0], in_pair[often]]), *(np.concatenate([h, np.zeros(often.sum())]) for h in held[1:])]
-        return pa.table([pa.array(columns[0]), *(pa.array(c, pa.float64()) for c in columns[1:])], ["cell", "n", "of_pair", "of_word"])
-
-    rows = texts.mapInArrow(count, BLOCK).groupBy("part").applyInArrow(summarise, "cell long, n double, of_pair double, of_word double")
+        whole, far, contexts, _, pairs = _count(table, vocabulary, lambda n: n)
+        cells = _cells(tokens, whole.refs, whole.in_pair, whole.of_word, whole.before)
+        pairs, first = np.unique(pairs, return_index=True)
+        in_pair = whole.in_pair[first]
+        often = in_pair >= max(2, tokens / FREQUENT_PAIR)
+        none = np.zeros(often.sum())
+        frequent = [-1 - pairs[often].astype(np.int64), in_pair[often], none, none]
+        # Pairs of two rare words leave with their counts, to meet the count of the context.
+        rare = [np.zeros(len(contexts), np.int64), far.refs, far.in_pair, far.of_word]
+        columns = [np.concatenate(c) for c in zip(cells, frequent, rare, strict=True)]
+        context = np.concatenate([np.zeros(len(columns[0]) - len(contexts), np.int64), contexts.view(np.int64)])
+        is_cell = np.arange(len(context)) < len(context) - len(contexts)
+        arrays = [pa.array(columns[0]), *(pa.array(c, pa.float64()) for c in columns[1:]), pa.array(context, mask=is_cell)]
+        return pa.table(arrays, ["cell", "n", "of_pair", "of_word", "context"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = _cells(tokens, *(c.to_numpy() for c in batch.columns))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in cells], ["cell", "n", "of_pair", "of_word"])
+
+    blocks = texts.mapInArrow(count, BLOCK).groupBy("part")
+    found = written_table(blocks.applyInArrow(summarise, f"{CELLS}, context long"), "pair-counts")
+    before = counts.select(F.col("word").alias("context"), F.col("n").alias("before"))
+    rare = found.where("context is not null").join(before, "context").select("n", "of_pair", "of_word", "before")
+    rows = found.where("context is null").drop("context").unionByName(rare.mapInArrow(place, CELLS))
     return rows.groupBy("cell").agg(*[F.sum(c).alias(c) for c in ("n", "of_pair", "of_word")])
 
 
-def train(texts: DataFrame) -> Mixture:
+def train(texts: DataFrame) -> tuple[Vocabulary, Mixture, FrequentPairs]:
     """Learn from a table whose only column is the text."""
-    vocabulary = Vocabulary.of(written_table(word_counts(texts), "word-counts"))
+    counts = written_table(word_counts(texts), "word-counts")
+    vocabulary = Vocabulary.of(counts)
     parts = 1 + vocabulary.tokens // TOKENS_PER_PART
     # Both tables are bounded: cells by their grid, frequent pairs by FREQUENT_PAIR.
-    found = _pair_statistics(texts, vocabulary, parts).toPandas().sort_values("cell", ignore_index=True)
+    found = _pair_statistics(texts, counts, vocabulary, parts).toPandas().sort_values("cell", ignore_index=True)
     pairs = found[found["cell"] < 0][::-1]
     cells = found[found["cell"] >= 0]
     n, levels = cells["n"].to_numpy(), cells["cell"].to_numpy(np.int64) >> 14
@@ -252,7 +347,8 @@ def train(texts: DataFrame) -> Mixture:
         weights /= weights.sum(axis=1, keepdims=True)
     if not vocabulary.tokens:
         weights[:] = (0, 0, 1)
-    return Mixture(vocabulary, weights, -1 - pairs["cell"].to_numpy(np.int64), pairs["n"].to_numpy())
+    mixture = Mixture(weights, vocabulary.tokens, vocabulary.distinct)
+    return vocabulary, mixture, FrequentPairs(-1 - pairs["cell"].to_numpy(np.int64), pairs["n"].to_numpy())
 
 
 def score(docs: DataFrame, is_training: Column) -> DataFrame:
@@ -265,66 +361,59 @@ def score(docs: DataFrame, is_training: Column) -> DataFrame:
     under the mixture. Without training texts all words are unknown and all scores 0.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(is_training, F.lit(True)).alias("trains"), F.col("text").cast("string").alias("text"))
-    model = train(rows.where("trains").select("text"))
-    vocabulary = model.vocabulary
+    vocabulary, mixture, frequent_pairs = train(rows.where("trains").select("text"))
     parts = 1 + vocabulary.tokens // TOKENS_PER_PART
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        number, before = TaskContext.get().partitionId() << 32, vocabulary.context_counts()
         for step, texts in _text_steps(batches):
-            hashes, places, contexts, lengths = vocabulary.tokenize(texts)
+            words, contexts, lengths = vocabulary.tokenize(texts)
             docs = np.repeat(np.arange(len(texts)), lengths)
             trains = step.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            here, in_pair = _frequent_pairs(model, places * vocabulary.contexts + contexts)
-            sums = model.sums(docs[here], len(texts), in_pair[here], vocabulary.counts[places[here]], contexts[here])
-            refs, there = (2 * docs + trains[docs]).astype(np.uint32), ~here
+            here, in_pair = frequent_pairs.find(words, contexts, vocabulary)
+            counts = vocabulary.counts[words[here].astype(np.int64)], before[contexts[here].astype(np.int64)]
+            sums = mixture.sums(docs[here], len(texts), in_pair[here], *counts)
+            # Answers are summed by document, but those from two parts have to meet by token.
+            both = (words >= vocabulary.contexts) & (contexts >= vocabulary.contexts)
+            refs, there = (2 * np.where(both, np.arange(len(docs)), docs) + trains[docs]).astype(np.uint32), ~here
             ids = np.stack([step.column(0).fill_null(0).to_numpy(), step.column(0).is_null().to_numpy(zero_copy_only=False).astype(np.int64), trains.astype(np.int64), lengths])
             first = {"part": number % parts, "batch": number, "doc_ids": packed(ids.ravel()), "sums": packed(sums.ravel())}
-            yield _table([first, *_blocks(number, parts, vocabulary, hashes[there], places[there], contexts[there], refs[there])])
+            yield _table([first, *_blocks(number, parts, vocabulary, words[there], contexts[there], refs[there], ask_contexts=True)])
             number += 1
 
     def answer(table: pa.Table) -> pa.Table:
-        pairs, refs, rows = _gather(table, "pairs", ("pair_refs", np.uint32))
-        _, at, totals = _totals(pairs, refs & 1)
-        places, contexts = np.divmod(pairs.astype(np.int64), vocabulary.contexts)
-        words, rare_contexts, rare_refs, rare_rows = _gather(table, "words", ("contexts", np.uint32), ("word_refs", np.uint32))
-        _, rare_at, of_rare = _totals(words, rare_refs & 1)
-        _, rare_pair, in_rare = _totals(rare_at * vocabulary.contexts + rare_contexts, rare_refs & 1)
-        in_pair, of_word = np.concatenate([totals[at], in_rare[rare_pair]]), np.concatenate([vocabulary.counts[places], of_rare[rare_at]])
-        contexts, docs = np.concatenate([contexts, rare_contexts]).astype(np.int64), np.concatenate([refs, rare_refs]) >> 1
+        whole, far, _, after_rare, _ = _count(table, vocabulary, lambda refs: refs & 1)
         # Answers go back by batch: the numbers of its documents met here and their sums.
-        slots, at = np.unique(np.concatenate([rows, rare_rows]) << 32 | docs, return_inverse=True)
-        sums, row_of = model.sums(at, len(slots), in_pair, of_word, contexts), slots >> 32
-        out = {"batch": [], "docs": [], "sums": [], "doc_ids": []}
+        slots, at = np.unique(whole.rows << 32 | whole.refs >> 1, return_inverse=True)
+        sums, row_of = mixture.sums(at, len(slots), whole.in_pair, whole.of_word, whole.before), slots >> 32
+        words = np.stack([far.refs >> 1, far.in_pair, far.of_word]).astype(np.uint32)
+        contexts = np.stack([after_rare.refs >> 1, after_rare.before]).astype(np.uint32)
+        out = {"batch": [], "docs": [], "sums": [], "doc_ids": [], "words": [], "contexts": []}
         for i, (batch, ids, own) in enumerate(zip(*(table.column(c).to_pylist() for c in ("batch", "doc_ids", "sums")), strict=True)):
-            a, b = np.searchsorted(row_of, [i, i + 1])
-            for name, value in zip(out, (batch, packed((slots[a:b] & 0xFFFFFFFF).astype(np.uint32)), own or packed(sums[:, a:b].ravel()), ids), strict=True):
+            (a, b), (c, d), (e, f) = (np.searchsorted(r, [i, i + 1]) for r in (row_of, far.rows, after_rare.rows))
+            values = (batch, packed((slots[a:b] & 0xFFFFFFFF).astype(np.uint32)), own or packed(sums[:, a:b].ravel()), ids)
+            for name, value in zip(out, (*values, packed(words[:, c:d].ravel()), packed(contexts[:, e:f].ravel())), strict=True):
                 out[name].append(value)
-        return pa.table([pa.array(out["batch"], pa.int64()), *(pa.array(out[c], pa.binary()) for c in ("docs", "sums", "doc_ids"))], list(out))
+        return pa.table([pa.array(out["batch"], pa.int64()), *(pa.array(out[c], pa.binary()) for c in list(out)[1:])], list(out))
 
     def collect(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         ids = next(unpacked(r["doc_ids"], np.int64).reshape(4, -1) for r in rows if r["doc_ids"])
-        sums = np.zeros((3, ids.shape[1]))
+        n = ids.shape[1]
+        # Tokens of a rare word after a rare context: both answers in the order of the text.
+        words, contexts = (np.concatenate([unpacked(r[c], np.uint32).reshape(k, -1) for r in rows], axis=1) for c, k in (("words", 3), ("contexts", 2)))
+        words, before = words[:, np.argsort(words[0])].astype(np.int64), contexts[1, np.argsort(contexts[0])].astype(np.int64)
+        sums = mixture.sums(np.repeat(np.arange(n), ids[3])[words[0]], n, words[1], words[2], before)
         for row in rows:
             own = unpacked(row["sums"], np.float64).reshape(3, -1)
             if row["doc_ids"]:
                 sums += own
             else:
                 sums[:, unpacked(row["docs"], np.uint32)] += own
-        n = ids.shape[1]
-        columns = [pa.array(ids[0], mask=ids[1] > 0), pa.array(ids[2] == 0), pa.array(ids[3]), pa.array(sums[0].round().astype(np.int64)), pa.array(np.full(n, vocabulary.tokens)), pa.array(sums[1]), pa.array(sums[2])]
+        columns = [pa.array(ids[0], mask=ids[1] > 0), pa.array(ids[2] == 0), pa.array(ids[3]), pa.array(sums[0].round().astype(np.int64)), pa.array(np.full(n, mixture.tokens)), pa.array(sums[1]), pa.array(sums[2])]
         return pa.table(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    answers = rows.mapInArrow(ask, BLOCK).groupBy("part").applyInArrow(answer, "batch long, docs binary, sums binary, doc_ids binary")
+    answers = rows.mapInArrow(ask, BLOCK).groupBy("part").applyInArrow(answer, "batch long, docs binary, sums binary, doc_ids binary, words binary, contexts binary")
     return answers.groupBy("batch").applyInArrow(
         collect, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
-
-
-def _frequent_pairs(model: Mixture, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which tokens form a frequent pair, and the counts of those pairs."""
-    if not len(model.pairs):
-        return np.zeros(len(pairs), bool), np.zeros(len(pairs))
-    at = np.minimum(np.searchsorted(model.pairs, pairs), len(model.pairs) - 1)
-    return model.pairs[at] == pairs, model.pair_counts[at]

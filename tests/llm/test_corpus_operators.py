@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -161,6 +162,28 @@ def test_language_model_counts(docs):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+@pytest.mark.parametrize("frequent_word", [1_000_000, 300, 2])
+def test_every_word_is_a_context_of_its_own(docs, monkeypatch, frequent_word):
+    """However few words count as frequent, scores equal those from plain counts of all pairs."""
+    monkeypatch.setattr(ngram_lm, "FREQUENT_WORD", frequent_word)
+    monkeypatch.setattr(ngram_lm, "TOKENS_PER_PART", 5_000)
+    trains = F.col("doc_id") % 7 != 2
+    mixture = ngram_lm.train(docs.where(trains).select("text"))[1]
+    tokens = {r["doc_id"]: [*(r["text"] or "").encode().lower().split(), b""] for r in docs.collect()}
+    words, contexts, pairs = Counter(), Counter(), Counter()
+    for i, text in tokens.items():
+        if i % 7 != 2:
+            words.update(text)
+            contexts.update([None, *text[:-1]])
+            pairs.update(zip([None, *text[:-1]], text, strict=True))
+    for r in ngram_lm.score(docs, trains).collect():
+        text = tokens[r["doc_id"]]
+        before = [None, *text[:-1]]
+        counts = ([pairs[p] for p in zip(before, text, strict=True)], [words[w] for w in text], [contexts[c] for c in before])
+        assert r["score"] == pytest.approx(mixture.log_probability(*map(np.array, counts)).sum())
+        assert r["n_known"] == sum(w in words for w in text)
+
+
 def test_language_and_quality_on_labelled_texts(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{data}/{name}.parquet") for name in ("documents", "labels"))
