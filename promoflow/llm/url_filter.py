@@ -18,24 +18,35 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Labelled hosts and paths for the model. Blocked ones carry the vocabulary of gambling, drug,
 # adult, tracking and spam sites; allowed ones are ordinary sites, among them words that share
-# letters with blocked ones. All hosts are under reserved example names.
+# letters with blocked ones. They are more, so that a name without any known part is allowed. All
+# hosts are under reserved example names.
 BLOCKED_SITES = (
-    "casino-win casino-royal best-casino online-casino casino-bonus play-casino slots-casino jackpot-win poker-win win-slots "
-    "free-bets sports-bets bets-online live-bets bets-bonus best-bets free-slots free-spins betting-tips free-poker "
-    "cheap-pills pills-online diet-pills buy-pills pills-shop cheap-meds cheap-viagra meds-online pharma-pills cheap-drugs "
-    "adult-x adult-cams adult-video adult-dating x-adult xxx-video xxx-cams sex-cams porn-x porn-video "
-    "ads-track ad-track track-ads ads-click click-track ads-server pixel-track banner-ads pop-ads ads-network "
-    "spam-farm link-farm seo-spam spam-links click-farm content-farm seo-links spam-mail farm-links spam-blog"
+    "casino casinos-online grand-casino mobilecasino casino-games roulette-live blackjack-table pokerroom texas-poker video-poker "
+    "slotmachine mega-slots jackpots bingo-cash lottery-tickets bookmaker sportsbook betting betting-odds football-bets bets-today "
+    "viagra generic-viagra cialis-discount pills weightloss-pills sleeping-pills painkillers-cheap cheap-steroids xanax-noprescription "
+    "onlinepharmacy rx-meds meds-discount "
+    "porn free-porn pornotube xxx xxxmovies hot-xxx sexshop live-sex sexchat adult adult-movies adultfriends webcam-girls nude-pics "
+    "erotic-stories escorts hentai "
+    "ads adserver ads-delivery mobile-ads tracker tracking-pixel user-tracking clicktracker banners popunder ad-exchange adclicks "
+    "spam spammer bulk-spam linkfarm backlinks buy-backlinks seo-traffic buy-followers free-giftcards free-iphone get-rich-quick "
+    "earn-money-fast win-prizes cheap-watches replica-bags"
 ).split()
 ALLOWED_SITES = (
     "news weather library museum university science history cooking garden travel music gallery research archive "
     "school hospital council theatre physics biology recipes football cycling hiking photography painting "
-    "astronomy geology economics parliament railway harbour castle village mountain river forest "
-    "thering athand whenthe onther tionand ther theand anther ofthe tiontion thening thation herean enthe stand "
+    "astronomy geology economics parliament railway harbour castle village mountain river forest bakery carpentry "
+    "chemistry mathematics philosophy linguistics literature poetry grammar dictionary encyclopedia newspaper magazine "
+    "radio television cinema orchestra choir opera ballet sculpture pottery knitting sewing woodwork architecture "
+    "engineering aviation shipping farming fishing forestry beekeeping veterinary dentist optician insurance banking "
+    "courthouse police firebrigade embassy consulate airport station ferry island valley lighthouse aquarium zoo "
     "local-news city-museum open-science book-club town-hall folk-music bird-watch star-maps old-maps art-school "
-    "trackside farmers-market windmill adulthood-studies pillow-maker better-homes slotted-spoon expand address "
-    "nachrichten wetter bibliothek schule wissenschaft kueche garten reise journal meteo bibliotheque ecole cuisine jardin "
-    "noticias tiempo biblioteca escuela ciencia cocina jardines viaje"
+    "free-software free-speech open-data community-farm organic-farm dairy-farm wind-power windows-repair winter-sports "
+    "race-track track-and-field railway-tracks soundtracks adulthood-studies adult-education pillow-maker caterpillars "
+    "better-homes alphabets slotted-spoon roads heads-up address uploads pharmacology essex-county middlesex sextant "
+    "online-courses mobile-phones video-lessons live-concerts user-manuals family-games train-tickets discount-furniture "
+    "nachrichten wetter bibliothek schule wissenschaft kueche garten reise verein rathaus buchhandlung "
+    "journal meteo bibliotheque ecole cuisine jardin mairie librairie musique "
+    "noticias tiempo biblioteca escuela ciencia cocina jardines viaje ayuntamiento libreria"
 ).split()
 SUBDOMAINS = ("", "www.", "m.", "blog.")
 PATHS = ("/en/1204", "/de/77.html", "/fr/5310/", "/es/862", "/", "")
@@ -67,11 +78,15 @@ def rule_for(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 
 def seed_urls(spark: SparkSession) -> DataFrame:
-    """The labelled URL table the filter is trained on by default: url, blocked (0 or 1)."""
+    """The labelled URL table the filter is trained on by default: url, blocked (0 or 1).
+
+    Every site has each subdomain, ending and path equally often, so that only its name is evidence.
+    """
     rows = [
-        (f"http://{SUBDOMAINS[i % 4]}{site}.example.{('com', 'org', 'net')[i % 3]}{PATHS[i % 6]}", blocked)
+        (f"http://{SUBDOMAINS[i % 4]}{site}.example.{('com', 'org', 'net')[i % 3]}{PATHS[i // 2]}", blocked)
         for blocked, sites in ((1.0, BLOCKED_SITES), (0.0, ALLOWED_SITES))
-        for i, site in enumerate(sites)
+        for site in sites
+        for i in range(12)
     ]
     return spark.createDataFrame(rows, "url string, blocked double")
 

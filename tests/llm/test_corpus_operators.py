@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -235,6 +236,15 @@ def test_url_rules_and_model(spark):
     assert [got[i] for i in range(len(urls))] == list(urls.values())
 
 
+def test_url_model_judges_sites_it_was_not_trained_on(spark):
+    pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet"))
+    judged = url_filter.UrlFilter.train(url_filter.seed_urls(spark)).judge(pages, [], [])
+    verdicts = {re.sub(r"^(www|m|blog)\.|\.example\.\w+$", "", r["host"]): r["verdict"] for r in judged.collect()}
+    assert not verdicts.keys() & {*url_filter.BLOCKED_SITES, *url_filter.ALLOWED_SITES}
+    blocked = {"casino-win", "free-bets", "cheap-pills", "adult-x", "ads-track", "spam-farm"}
+    assert {site for site, verdict in verdicts.items() if verdict == "block"} == blocked
+
+
 def test_empty_tables(spark, tmp_path, tokenizer):
     path = str(tmp_path / "none")
     spark.createDataFrame([], "doc_id long, text string").write.parquet(path)
