@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from promoflow.storage import written_table
 
 SCALE = 1024
-# Components are held within this after scaling, so that scores fit a long.
-LARGEST = 1 << 27
+LONGEST = 1 << 63
 PIVOTS = 48
 PIVOT_SAMPLE = 2000
 CANDIDATE_BLOCK, QUERY_BLOCK = 8192, 512
@@ -35,7 +34,7 @@ def whole_numbers(vectors: pa.ListArray, dims: int) -> np.ndarray:
     flat = np.floor(SCALE * vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64))
     out = np.zeros((len(vectors), dims))
     at = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    out[np.repeat(np.arange(len(vectors)), lengths), at] = np.clip(flat, -LARGEST, LARGEST)
+    out[np.repeat(np.arange(len(vectors)), lengths), at] = flat
     return out
 
 
@@ -56,13 +55,13 @@ def choose_pivots(sample: np.ndarray, n: int) -> np.ndarray:
     return sample[chosen]
 
 
-def _blocks(rows: DataFrame, pivots: np.ndarray, dims: int, size: int) -> DataFrame:
+def _blocks(rows: DataFrame, pivots: np.ndarray, dims: int, size: int, kind: type) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, parts, held = [], [], 0
 
         def block() -> pa.RecordBatch:
             vectors = np.concatenate(parts)
-            columns = (np.concatenate(ids), vectors.astype(np.int32), distances(vectors, pivots))
+            columns = (np.concatenate(ids), vectors.astype(kind), distances(vectors, pivots))
             return pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], ["ids", "vectors", "distances"])
 
         for batch in batches:
@@ -79,24 +78,44 @@ def _blocks(rows: DataFrame, pivots: np.ndarray, dims: int, size: int) -> DataFr
     return rows.mapInArrow(run, BLOCK)
 
 
+def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact products of whole numbers: as longs where they surely fit, else as Python's integers."""
+    if vectors.dtype != np.int32 and len(query) * np.abs(vectors).max(initial=1) * np.abs(query).max(initial=1) >= LONGEST / 2:
+        whole = [int(x) for x in query]
+        return np.array([sum(int(x) * y for x, y in zip(v, whole, strict=True)) for v in vectors.tolist()], object)
+    return vectors.astype(np.int64) @ query.astype(np.int64)
+
+
 def best_of_block(query: np.ndarray, to_pivots: np.ndarray, vectors: np.ndarray, table: np.ndarray, norms: np.ndarray, allowed: np.ndarray, ids: np.ndarray, k: int):
     """Positions and scores of the k best candidates of one block, ties to the smaller id."""
-    bound = np.abs(table - to_pivots).max(axis=1)
-    highest = (norms + (query.astype(np.float64) ** 2).sum() - bound**2) / 2
-    highest += 1e-6 * (norms + highest.max(initial=0)) + 1  # for rounding in the distances
+    # Room for rounding in the distances, which grows with the pivots' and the vectors' lengths.
+    bound = np.maximum(np.abs(table - to_pivots).max(axis=1) - 1e-9 * to_pivots.max(initial=0), 0)
+    norm = (query.astype(np.float64) ** 2).sum()
+    highest = (norms + norm - bound**2) / 2 + 1e-6 * (norms + norm) + 1
+    highest[np.isnan(highest)] = np.inf  # squares beyond a double say nothing
     order = np.flatnonzero(allowed)
     order = order[np.argsort(-highest[order], kind="stable")]
     best, scores, at, step = np.empty(0, np.int64), np.empty(0, np.int64), 0, 4 * k
     while at < len(order) and (len(best) < k or highest[order[at]] >= scores[-1]):
         part = order[at : at + step]
         best = np.concatenate([best, part])
-        scores = np.concatenate([scores, vectors[part].astype(np.int64) @ query.astype(np.int64)])
-        top = np.lexsort((ids[best], -scores))[:k]
+        scores = np.concatenate([scores, inner_products(vectors[part], query)])
+        ranks = np.unique(scores, return_inverse=True)[1] if scores.dtype == object else scores
+        top = np.lexsort((ids[best], -ranks))[:k]
         best, scores = best[top], scores[top]
         at, step = at + step, 2 * step
     return best, scores
 
 
+def _longs(scores: np.ndarray) -> pa.Array:
+    """Scores as longs. One below all longs is null, as better candidates may yet push it out."""
+    if scores.dtype != object:
+        return pa.array(scores.astype(np.int64))
+    if max(scores, default=0) >= LONGEST:
+        raise OverflowError("the inner product of two embeddings, scaled by 1024 each, does not fit a long")
+    return pa.array([int(s) if s >= -LONGEST else None for s in scores], pa.int64())
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10, pivots: int = PIVOTS) -> DataFrame:
     """The k highest inner products of each query: query_id, rank (from 1), vec_id, score.
 
@@ -105,19 +124,22 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, pivots: int = PIVOT
     query's own vec_id; equal scores go to the smaller vec_id. Rows with a null vec_id or vector,
     or with a null or non-finite component, take no part; shorter vectors are filled with zeros.
     Of repeated rows each is a candidate, and a repeated query is answered once. With fewer than k
-    candidates all are returned.
+    candidates all are returned. Scores are exact; one that is returned but fits no long is an error.
     """
     x = F.col("embedding").cast("array<double>")
     finite = F.forall(x, lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)) & ~F.isnan(v))
     rows = vectors.where(F.col("vec_id").isNotNull() & finite).select(F.col("vec_id").cast("long").alias("vec_id"), x.alias("x"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
-    dims = rows.agg(F.max(F.size("x"))).first()[0] or 0
+    size = F.aggregate("x", F.lit(0.0), lambda most, v: F.greatest(most, F.abs(v)))
+    dims, largest = (n or 0 for n in rows.agg(F.max(F.size("x")), F.max(size)).first())
+    # Usual components are small enough for any score to fit a long.
+    kind = np.int32 if SCALE * largest + 1 < min(1 << 31, (LONGEST / max(dims, 1)) ** 0.5) else np.float64
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).select("x").toArrow().column(0).combine_chunks()
     chosen = choose_pivots(whole_numbers(sample, dims), pivots)
 
-    candidates = _blocks(rows.select("vec_id", "x"), chosen, dims, CANDIDATE_BLOCK)
+    candidates = _blocks(rows.select("vec_id", "x"), chosen, dims, CANDIDATE_BLOCK, kind)
     candidates = written_table(candidates.withColumn("block", F.monotonically_increasing_id()), "vector-blocks")
     asked = rows.where("is_query").dropDuplicates(["vec_id"]).select("vec_id", "x")
-    queries = _blocks(asked, chosen, dims, QUERY_BLOCK).select(*[F.col(c).alias(f"q_{c}") for c in ("ids", "vectors", "distances")])
+    queries = _blocks(asked, chosen, dims, QUERY_BLOCK, kind).select(*[F.col(c).alias(f"q_{c}") for c in ("ids", "vectors", "distances")])
     # Every query block goes to every candidate block, by an equal join on slots that hold a few each.
     slots = max(1, min(candidates.count(), MOST_SLOTS))
     dealt = candidates.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)))
@@ -127,16 +149,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, pivots: int = PIVOT
         for batch in batches:
             for row in batch.to_pylist():
                 ids, q_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["q_ids"], np.int64)
-                block, asked = (np.frombuffer(row[c], np.int32).reshape(-1, dims) for c in ("vectors", "q_vectors"))
+                block, asked = (np.frombuffer(row[c], kind).reshape(-1, dims) for c in ("vectors", "q_vectors"))
                 table, q_table = (np.frombuffer(row[c]).reshape(-1, len(chosen)) for c in ("distances", "q_distances"))
                 norms = (block.astype(np.float64) ** 2).sum(axis=1)
                 found = []
                 for query_id, query, to_pivots in zip(q_ids, asked, q_table, strict=True):
                     best, scores = best_of_block(query, to_pivots, block, table, norms, ids != query_id, ids, k)
                     found.append((np.full(len(best), query_id), ids[best], scores))
-                columns = [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+                query_ids, vec_ids, scores = (np.concatenate(c) for c in zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays([pa.array(query_ids), pa.array(vec_ids), _longs(scores)], ["query_id", "vec_id", "score"])
 
     best = meetings.drop("block", "slot").mapInArrow(run, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    top = best.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
+    score = F.coalesce("score", F.raise_error(F.lit("an inner product is too low for a long")).cast("long"))
+    return top.select("query_id", "rank", "vec_id", score.alias("score"))

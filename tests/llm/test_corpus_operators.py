@@ -220,6 +220,18 @@ def test_search_equals_brute_force(spark):
     assert sorted(tuple(r) for r in got.collect()) == want
 
 
+def test_search_is_exact_for_large_components(spark):
+    """Products of large components that cancel out or meet small ones fit a long, and count in full."""
+    vectors = [[3e5, 1.0], [4e5, 0.0], [5e5, 0.0], [1e13, -3e18 / 1024], [2.0, 7.0], [0.0, 1e3]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    whole = [[int(np.floor(1024 * x)) for x in v] for v in vectors]
+    for query, among in ((0, (0, 1, 2, 4, 5)), (4, (0, 1, 2, 4, 5)), (5, (1, 2, 3, 5))):
+        scores = {i: sum(a * b for a, b in zip(whole[i], whole[query], strict=True)) for i in among if i != query}
+        want = sorted(scores.items(), key=lambda s: (-s[1], s[0]))[:2]
+        got = vector_search.top_k(rows.where(F.col("vec_id").isin(*among)), F.col("vec_id") == query, 2, pivots=3)
+        assert [(r["vec_id"], r["score"]) for r in got.orderBy("rank").collect()] == want
+
+
 def test_url_rules_and_model(spark):
     urls = {
         "http://A.Example.NET/en/1?x": ("a.example.net", "/en/1", "example.net/en/", "allow"),
