@@ -648,13 +648,13 @@ def apply_by_receipt_month(store: FormStore, form_files: DataFrame) -> None:
     The form job runs once over all deliveries, each as of its own receipt date; the months then
     take their finished rows. Only the list of months reaches the driver.
     """
-    store.prepare(form_files)
+    finished = store.prepare(form_files)
     month = F.date_format("received_at", "yyyyMM")
     months = sorted(r[0] for r in form_files.select(month.alias("m")).distinct().collect() if r[0] is not None)
     latest = store.latest()
     start = 0 if latest is None else latest + 1
     for n, m in enumerate(months):
-        store.apply(form_files.where(month == F.lit(m)), start + n)
+        store.apply(form_files.where(month == F.lit(m)), start + n, finished)
 
 
 def resubmission_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

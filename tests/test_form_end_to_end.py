@@ -7,8 +7,10 @@ import os
 
 import pytest
 
+from promoflow.plans.jobs import apply_by_receipt_month
 from promoflow.plans.pipeline import FormPipeline
 from promoflow.sources.tables import CUSTOMER_DIM_SCHEMA, FORM_FILES_SCHEMA, SHEET_ROWS_SCHEMA, FormTables
+from promoflow.streaming.store import FormStore
 
 HEADER = ["Customer Code", "Account", "Model.Suffix", "Type of Support", "SOA/Unit", "QTY", "Start Date", "End Date", "Expected Cost", "Details"]
 BODY = [
@@ -74,3 +76,10 @@ def test_rejected_line_and_no_rejected_file(spark, tables):
 def test_upload_settlement_month(spark, tables):
     up = FormPipeline(spark, tables).upload.collect()
     assert len(up) == 3 and {r["e"] for r in up} == {"202509"}
+
+
+def test_store_takes_deliveries_after_a_monthly_run(spark, tables, tmp_path):
+    store = FormStore(spark, str(tmp_path / "store"), tables)
+    apply_by_receipt_month(store, tables.form_files.limit(0))
+    store.apply(tables.form_files, 0)
+    assert store.rows().count() == 3
