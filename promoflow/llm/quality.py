@@ -1,8 +1,10 @@
 """Quality selection by importance resampling.
 
 Two generative models of hashed byte n-grams are counted: one over target texts (good examples),
-one over all texts. A document's weight is the ratio of its probabilities under both. Documents
-are then drawn without replacement in proportion to their weights by the Gumbel top-k method.
+one over all texts. A document's weight is the ratio of its probabilities under both, tempered to the same
+amount of evidence for every length. Documents are then drawn without replacement in proportion to
+their weights by the Gumbel top-k method. Weights of good and bad texts lie so far apart that the
+default share is in effect cut off at a fixed weight; chance decides more in smaller shares.
 """
 
 from __future__ import annotations
