@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promoflow.llm import bpe, exact_dedup, language_id, near_dedup, ngram_lm, packing, quality, url_filter, vector_search
+from promoflow.llm import bpe, exact_dedup, hard_negatives, language_id, near_dedup, ngram_lm, packing, quality, repeated_spans, url_filter, vector_search, whitening
 from promoflow.llm.encoding import tokenizer_json
 
 BLOCK_RULES = ("net/", "example.com/de/")
@@ -76,3 +76,24 @@ def good_examples(spark: SparkSession, folder: str) -> DataFrame:
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its importance weight towards good text, and whether it is drawn."""
     return quality.resample(table(spark, folder, "documents"), good_examples(spark, folder))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector for each of its positives.
+
+    Every seventh vector takes the next of the ten labels, so that some labels contradict the vectors.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every vector; equal vectors count once in the fit."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the runs of 35 words that occur twice."""
+    kept = repeated_spans.without_repeats(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", "kept_sha256")
