@@ -40,11 +40,16 @@ def coerce_amount(text: Column) -> Column:
     return round_half_even(parse_number(text), 2)
 
 
-def coerce_quantity(text: Column) -> Column:
-    """Whole units; bad, missing, non-finite or out-of-range input gives 0."""
+def whole_units(text: Column) -> Column:
+    """Whole units; bad, missing, non-finite or out-of-range input gives NULL."""
     r = F.rint(parse_number(text))
     in_range = (r >= F.lit(_LONG_LOW)) & (r < F.lit(_LONG_HIGH))
-    return F.coalesce(F.when(in_range, r.cast("long")), F.lit(0).cast("long"))
+    return F.when(in_range, r.cast("long"))
+
+
+def coerce_quantity(text: Column) -> Column:
+    """Whole units, with 0 for what cannot be read."""
+    return F.coalesce(whole_units(text), F.lit(0).cast("long"))
 
 
 def to_cents(amount: Column) -> Column:

@@ -24,16 +24,17 @@ from promoflow.functions.text import blank_to_na as na_if_blank
 from promoflow.functions.text import strip
 from promoflow.operators import enrich, grid, repair
 from promoflow.operators.phasing import cost_cents
-from promoflow.plans import analytics, outputs
+from promoflow.plans import analytics, funding, header_fields, history, outputs
 from promoflow.plans.ordering import source_order as order_rows
 from promoflow.plans.pipeline import FormPipeline
 from promoflow.rules import FIELDS, Rules
 from promoflow.sources import customers, forms
 from promoflow.sources.tables import FormTables
-from promoflow.storage import new_folder
+from promoflow.storage import new_folder, written_table
 from promoflow.streaming.store import FormStore
 
 DEFAULT_SCOPE = ("am_keyaccounts", "am_north_01")
+FORM_ORDER = ("source_file", "file_id", "line_idx", "apply_month")
 
 
 def _pipeline(spark: SparkSession, tables_dir: str, **kwargs) -> FormPipeline:
@@ -63,9 +64,9 @@ def late_form_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grid_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shape-rule report over all deliveries; quarantined files are excluded from the job."""
+    """Shape-rule report over all deliveries, as written; the job leaves out quarantined files."""
     t = FormTables.read(spark, tables_dir)
-    return grid.grid_validation(t.sheet_rows, t.form_files)
+    return written_table(grid.grid_validation(t.sheet_rows, t.form_files), "grid-validation")
 
 
 def rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -475,17 +476,16 @@ def run_job(
     submitters: Sequence[str] | None = None,
     rules: Rules | None = None,
 ) -> None:
-    """The whole job: writes combined, upload, rejected files, rejected lines and reconciliation
-    tables under ``out_dir``, each partitioned by submitter, replacing only submitters in scope."""
+    """The whole job: writes combined, upload, quarantined files, rejected files, rejected lines and
+    reconciliation tables under ``out_dir``, each partitioned by submitter, replacing only submitters in scope."""
     p = _pipeline(spark, tables_dir, submitters=submitters, rules=rules)
     combined_path = os.path.join(out_dir, "combined")
     outputs.write_by_submitter(p.combined, combined_path, submitters)
     written = read_combined(spark, combined_path)
     if submitters is not None:
         written = written.where(F.col("submitter").isin(list(submitters)))
-    order = ["source_file", "file_id", "line_idx", "apply_month"]
-    upload = enrich.upload_rows(written).select("submitter", *order, *enrich.UPLOAD_COLUMNS)
-    export_upload(upload, os.path.join(out_dir, "upload"), submitters)
+    export_upload(enrich.upload_rows(written), os.path.join(out_dir, "upload"), submitters)
+    outputs.write_by_submitter(p.quarantined_files, os.path.join(out_dir, "quarantined_files"), submitters)
     outputs.write_by_submitter(p.rejected_files, os.path.join(out_dir, "rejected_files"), submitters)
     outputs.write_by_submitter(p.rejected_lines, os.path.join(out_dir, "rejected_lines"), submitters)
     outputs.write_by_submitter(reconciliation(p), os.path.join(out_dir, "reconciliation"), submitters)
@@ -493,11 +493,8 @@ def run_job(
 
 def export_upload(rows: DataFrame, path: str, scope: Sequence[str] | None) -> None:
     """Delimited upload files with one header row, one folder per submitter, in form order."""
-    order = ["source_file", "file_id", "line_idx", "apply_month"]
-    keys = ["submitter", *order]
-    sorted_rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    data = sorted_rows.select("submitter", *enrich.UPLOAD_COLUMNS)
-    outputs.write_by_submitter(data, path, scope, fmt="csv", options=outputs.CSV_OPTIONS)
+    data = rows.select("submitter", *FORM_ORDER, *enrich.UPLOAD_COLUMNS)
+    outputs.write_by_submitter(data, path, scope, fmt="csv", order=FORM_ORDER, options=outputs.CSV_OPTIONS)
 
 
 def read_combined(spark: SparkSession, path: str) -> DataFrame:
@@ -522,8 +519,7 @@ def upload_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports the upload rows as CSV by submitter and reads them back with their positions."""
     out = new_folder(spark, "upload_export")
     p = _pipeline(spark, tables_dir)
-    order = ["source_file", "file_id", "line_idx", "apply_month"]
-    export_upload(p.upload.select("submitter", *order, *enrich.UPLOAD_COLUMNS), out, None)
+    export_upload(p.upload, out, None)
     return outputs.read_csv_in_order(spark, out, enrich.UPLOAD_COLUMNS)
 
 
@@ -641,6 +637,52 @@ def form_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# ---- oversight ------------------------------------------------------------------------------
+def _deliveries(spark: SparkSession, tables_dir: str) -> FormPipeline:
+    """Every delivery worked out as if it were in force."""
+    t = FormTables.read(spark, tables_dir)
+    return FormPipeline(spark, t, files=forms.all_deliveries(t.form_files))
+
+
+def double_funded_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which several lines fund the same model at the same customer."""
+    return funding.double_funded_periods(_pipeline(spark, tables_dir).grouped)
+
+
+def miscoded_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose customer code is missing or is not the one that usually goes with the name."""
+    return funding.miscoded_customers(_pipeline(spark, tables_dir).repaired)
+
+
+def plan_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spend plan per budget and month as it stood at each month's end."""
+    p = _deliveries(spark, tables_dir)
+    return history.plan_history(p.combined, p.tables.form_files)
+
+
+def upload_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and cents to correct in the upload after forms were resent, as written."""
+    t = FormTables.read(spark, tables_dir)
+    sides = written_table(history.last_two_deliveries(t.form_files), "last-two-deliveries")
+    p = FormPipeline(spark, t, files=forms.all_deliveries(sides))
+    return outputs.written_by_submitter(history.upload_corrections(p.combined, sides), "upload-corrections")
+
+
+def line_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every form line, as written to the audit log."""
+    p = _pipeline(spark, tables_dir)
+    return outputs.written_by_submitter(history.line_audit(p.canonical, p.lines, p.rules.group_keys), "line-audit")
+
+
+def header_field_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields proposed for header labels that the synonym lists leave unmapped."""
+    p = _pipeline(spark, tables_dir)
+    column = ["file_id", "col_idx"]
+    used = p.kept_claims.select(*column).union(p.wbw_columns.select(*column)).distinct().withColumn("mapped", F.lit(True))
+    headers = p.merged_headers.join(p.exact_map, column, "left").join(used, column, "left")
+    return header_fields.propose_fields(headers.select("file_id", F.col("merged").alias("label"), "field", F.coalesce("mapped", F.lit(False)).alias("mapped")))
+
+
 # ---- persistent table under resends ---------------------------------------------------------
 def apply_by_receipt_month(store: FormStore, form_files: DataFrame) -> None:
     """Apply deliveries to ``store`` one calendar month of ``received_at`` at a time, in order.

@@ -106,6 +106,11 @@ class FormPipeline:
     def quarantined(self) -> DataFrame:
         return grid.quarantined(self.grid_checks)
 
+    @cached_property
+    def quarantined_files(self) -> DataFrame:
+        """Processed files that a broken shape rule keeps out of all later stages."""
+        return self.files.select("file_id", "submitter", "source_file").join(self.quarantined, "file_id", "left_semi")
+
     # ---- layout -------------------------------------------------------------------------
     @cached_property
     def head(self) -> DataFrame:
@@ -214,11 +219,13 @@ class FormPipeline:
 
     @cached_property
     def rejected_files(self) -> DataFrame:
-        """Every processed file without a kept line, with the first reason that applies."""
+        """Every processed file without a kept line, with the first reason that applies.
+
+        Quarantined files have no form sheet, as none is looked for in them.
+        """
         f = self.files.select("file_id", "submitter", "source_file")
         checks = self.grid_checks.select("file_id", F.col("error_row").alias("_err"), F.lit(True).alias("_rows"))
         flags = [
-            (self.quarantined, "_quar"),
             (self.sheets.select("file_id"), "_sheet"),
             (self.headers.select("file_id"), "_head"),
             (self.repaired.select("file_id").distinct(), "_kept"),
@@ -228,7 +235,6 @@ class FormPipeline:
             out = out.join(df.withColumn(name, F.lit(True)), "file_id", "left")
         reason = (
             F.when(F.col("_rows").isNull() | F.coalesce("_err", F.lit(False)), F.lit("unreadable"))
-            .when(F.col("_quar").isNotNull(), F.lit("quarantined"))
             .when(F.col("_sheet").isNull(), F.lit("no form sheet"))
             .when(F.col("_head").isNull(), F.lit("no header"))
             .when(F.col("_kept").isNull(), F.lit("no lines"))
