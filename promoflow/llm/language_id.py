@@ -68,15 +68,16 @@ class LanguageModel:
 
     def predictor(self):
         """A function from texts to (languages, scores from 0 to 1)."""
-        place = np.full(CODES, len(self.codes), np.int32)
-        place[self.codes] = np.arange(len(self.codes))
+        # Zero stands for unknown n-grams, so most of the table never takes up memory.
+        place = np.zeros(CODES, np.int32)
+        place[self.codes] = np.arange(1, len(self.codes) + 1)
 
         def predict(texts: list[str | None]) -> tuple[list[str], list[float]]:
             present = np.zeros((len(texts), len(self.codes) + 1), np.float32)
             lettered = np.array([has_letter(t) for t in texts], bool)
             for i in np.flatnonzero(lettered):
                 present[i, place[ngram_codes(texts[i])]] = 1
-            present = present[:, :-1]
+            present = present[:, 1:]
             if not self.languages:
                 return [UNDETERMINED] * len(texts), [0.0] * len(texts)
             scores = present @ self.weights / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))

@@ -5,9 +5,9 @@ signatures are candidates. A candidate pair's signatures are compared batch by b
 dropped as soon as the posterior probability that its similarity reaches the threshold falls under
 the chosen miss probability. What is left is checked on the full shingle sets.
 
-No bucket is expanded into all its pairs: first each class meets only the centre of its buckets.
-Then only classes that are still in different components of a shared bucket meet, so a large group
-of near copies costs about one comparison per member.
+No bucket is expanded into all its pairs: first each class meets only the centre of its buckets,
+so a large group of near copies costs about one comparison per member. Then the classes outside a
+bucket's largest component are compared with the bucket's members in blocks, within tasks.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ BATCH = 28
 MISS_PROBABILITY = 1e-4
 # Rounds with one centre per bucket go on while there are more pairs apart per member than this.
 LINEAR_PAIRS = 2
-# Pairs across components that are met at once; more are met in several turns.
-PAIRS_PER_TURN = 20_000_000
+# Shingles of the sets that one task compares with others at once.
+BLOCK_SHINGLES = 1 << 20
 
 MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 MIX, FINISH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -200,12 +200,89 @@ def _with_centres(members: DataFrame, turn: int, similarity: int) -> DataFrame:
     return met.select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).distinct()
 
 
-def _across(members: DataFrame, turn: int, turns: int, similarity: int) -> DataFrame:
-    """All pairs that share a bucket but no component; one of ``turns`` equal parts of them."""
-    one, other = (members.select("bucket", *[F.col(c).alias(f"{end}_{c}") for c in ("set_id", "n_shingles", "component")]) for end in "ab")
-    part = F.pmod(F.xxhash64("a_set_id"), F.lit(turns)) == turn
-    met = one.where(part).join(other, "bucket").where((F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_component") != F.col("b_component")) & _same_size("a_n_shingles", "b_n_shingles", similarity))
-    return met.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct()
+def _wanted_sets(set_ids: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """set_id, signature and shingles (sorted hashes) of the given classes, read once each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = [shingle_hashes(words_of(t.as_py()), size).tobytes() for t in batch.column(2).cast(pa.large_binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shingles, pa.binary())], ["set_id", "signature", "shingles"])
+
+    wanted = classes.join(broadcast_if_small(set_ids), "set_id", "left_semi").select("doc_id", "set_id", "signature")
+    wanted = written_table(wanted, "wanted-sets")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("text is not null")
+    both = texts.join(broadcast_if_small(wanted), "doc_id").select("set_id", "signature", "text")
+    found = both.mapInArrow(run, "set_id long, signature binary, shingles binary")
+    return written_table(found.dropDuplicates(["set_id"]), "candidate-sets")
+
+
+def links_between(left: pa.Table, right: pa.Table, similarity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of similar enough pairs, one for each left set and right component it belongs with.
+
+    Signatures are compared batch by batch. If any pair is left, the left set is marked in the right
+    sets' common vocabulary, which gives the sizes of all its intersections at once.
+    """
+    fewest = fewest_matches(similarity / 100, MISS_PROBABILITY)
+    one, other = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(-1, HASHES) for c in (left["a_signature"], right["signature"]))
+    ids, components, sizes, apart = (right[c].to_numpy() for c in ("set_id", "component", "n_shingles", "outlier"))
+    known, codes = np.unique(np.frombuffer(b"".join(right["shingles"].to_pylist()), np.uint64), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    sources, targets = [], []
+    for i, (set_id, component, size, shingles) in enumerate(zip(*(left[f"a_{c}"].to_pylist() for c in ("set_id", "component", "n_shingles", "shingles")), strict=True)):
+        alike = 100 * np.minimum(sizes, size) >= similarity * np.maximum(sizes, size)
+        # Two outliers meet twice; one meeting is enough.
+        alive = np.flatnonzero(alike & (components != component) & (~apart | (ids > set_id)))
+        matches = np.zeros(len(alive), np.int32)
+        for batch, least in enumerate(fewest):
+            part = slice(batch * BATCH, (batch + 1) * BATCH)
+            matches += (other[alive, part] == one[i, part]).sum(axis=1, dtype=np.int32)
+            alive, matches = alive[matches >= least], matches[matches >= least]
+        if len(alive):
+            present = np.zeros(len(known), bool)
+            present[np.flatnonzero(np.isin(known, np.frombuffer(shingles, np.uint64), assume_unique=True))] = True
+            common = np.add.reduceat(present[codes], starts, dtype=np.int64)[alive]
+            alive = alive[100 * common >= similarity * (size + sizes[alive] - common)]
+            alive = alive[np.unique(components[alive], return_index=True)[1]]
+            sources.append(np.full(len(alive), i))
+            targets.append(alive)
+    nothing = [np.empty(0, np.int64)]
+    return np.concatenate(sources or nothing), np.concatenate(targets or nothing)
+
+
+def _links_apart(members: DataFrame, classes: DataFrame, docs: DataFrame, size: int, similarity: int) -> DataFrame:
+    """Links (a, b) between members that share a bucket but no component.
+
+    Outliers, the members outside their bucket's largest component, meet all members in blocks of
+    bounded size. Pairs exist only inside a task; it returns one link per outlier and component.
+    """
+    parts = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
+    largest = parts.groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"),
+        F.floor(F.sum("shingles") / BLOCK_SHINGLES).alias("last_block"),
+        F.floor((F.sum("shingles") - F.max_by("shingles", F.struct("n", "component"))) / BLOCK_SHINGLES).alias("last_outliers"),
+    )
+    sets = _wanted_sets(members.select("set_id").distinct(), classes, docs, size)
+    placed = members.join(broadcast_if_small(written_table(largest, "main-components")), "bucket").join(sets, "set_id")
+    placed = placed.withColumn("outlier", F.col("component") != F.col("main"))
+
+    def block(last: str):
+        return F.pmod(F.xxhash64("set_id"), F.col(last) + 1)
+
+    def every(last: str):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(last)))
+
+    columns = ["bucket", "set_id", "component", "n_shingles", "signature", "shingles"]
+    asking = placed.where("outlier").withColumn("block", block("last_outliers")).select(*columns, "block", every("last_block").alias("met"))
+    asking = asking.select(*[F.col(c).alias(f"a_{c}") for c in asking.columns])
+    asked = placed.withColumn("met", block("last_block")).select(*columns, "outlier", "met", every("last_outliers").alias("block"))
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not len(left) or not len(right):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        a, b = links_between(left, right, similarity)
+        return pa.table({"a": left["a_set_id"].to_numpy()[a], "b": right["set_id"].to_numpy()[b]})
+
+    return asking.groupBy("a_bucket", "a_block", "a_met").cogroup(asked.groupBy("bucket", "block", "met")).applyInArrow(run, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = SIMILARITY) -> DataFrame:
@@ -239,13 +316,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = S
         members = _still_apart(members, links)
         before, apart, turn = apart, _pairs_apart(members), turn + 1
 
-    # What is still apart in a shared bucket meets pairwise, in turns if there is much of it.
-    turns = 1 + int(apart // PAIRS_PER_TURN)
-    for turn in range(turns):
-        likely = _likely(_across(members, turn, turns, similarity), classes, similarity)
-        links = links.unionByName(confirmed(written_table(likely, "likely-pairs")))
-        if turn + 1 < turns:
-            members = _still_apart(members, links)
+    # What is still apart in a shared bucket is compared in blocks.
+    found = written_table(_links_apart(members, classes, docs, shingle_words, similarity), "links-apart")
+    links = links.unionByName(confirmed(found))
     components = connected_components(links)
 
     reach = classes.select("set_id", "doc_id").join(components, classes["set_id"] == components["node"], "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
