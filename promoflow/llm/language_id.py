@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3)
 CODES = 1 << 25
+DRAWS = 1 << 62  # steps of a chance, fine enough for any number of texts
 # Labelled texts per language that a model is fitted on, and how many of them are landmarks.
 TEXTS_PER_LANGUAGE = 400
 LANDMARKS_PER_LANGUAGE = 60
@@ -96,10 +97,10 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
     """
     labelled = labelled.where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(DRAWS))
     chance = F.lit(0)
     for lang, n in sizes.items():
-        chance = F.when(F.col("lang") == lang, F.lit(int(1_000_000 * min(1.0, 1.3 * (texts_per_language + 20) / n)))).otherwise(chance)
+        chance = F.when(F.col("lang") == lang, F.lit(int(DRAWS * min(1.0, 1.3 * (texts_per_language + 20) / n)))).otherwise(chance)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -145,6 +145,7 @@ def pack(rows: DataFrame, size: int = SEQUENCE_TOKENS, group_sequences: int = GR
     """Place every piece: adds sequence_id and offset (gapless from 0) to the rows of ``pieces``.
 
     The ids of sequences are unique but not consecutive. Pieces must be no longer than ``size``.
+    Null doc_ids are kept, repeated rows are placed one by one, and an empty table gives no rows.
     """
     placed, level = [], 0
     rows = written_table(rows, "pieces")
@@ -179,4 +180,7 @@ def _pack_groups(rows: DataFrame, size: int, groups: int, level: int) -> DataFra
         return group.drop(columns="_group")
 
     salted = rows.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", F.lit(level)), F.lit(groups)))
-    return salted.groupBy("_group").applyInPandas(run, PLACED + ", last boolean")
+    # Beside a null, pandas would round large ids.
+    salted = salted.withColumn("no_id", F.col("doc_id").isNull()).withColumn("doc_id", F.coalesce("doc_id", F.lit(0).cast("long")))
+    packed = salted.groupBy("_group").applyInPandas(run, PLACED + ", last boolean, no_id boolean")
+    return packed.withColumn("doc_id", F.when(~F.col("no_id"), F.col("doc_id"))).drop("no_id")

@@ -20,8 +20,9 @@ from promoflow.llm.encoding import word_encoder
 LEAF_CHARS = 512
 GAP = re.compile(r"(?<=[ \t\n\r])(?=[^\s\x1c-\x1f])")
 
-TREES = "doc_id long, text string, leaf_chars array<int>, sums array<long>"
-EDITED = "doc_id long, text string, leaf_chars array<int>, sums array<long>, tokens_before long, n_tokens long, reencoded_chars long"
+# Ids travel through pandas as text, which keeps them exact beside a null.
+TREES = "doc_id string, text string, leaf_chars array<int>, sums array<long>"
+EDITED = "doc_id string, text string, leaf_chars array<int>, sums array<long>, tokens_before long, n_tokens long, reencoded_chars long"
 
 
 @dataclass
@@ -40,10 +41,14 @@ class SegmentTree:
             starts.append(gap.start())
         ends = [*starts[1:], len(text)]
         leaves = [count(text[a:b]) for a, b in zip(starts, ends, strict=True)]
+        return SegmentTree(text, [b - a for a, b in zip(starts, ends, strict=True)], SegmentTree.added_up(leaves))
+
+    @staticmethod
+    def added_up(leaves: list[int]) -> list[int]:
         sums = [0] * (len(leaves) - 1) + leaves
         for i in range(len(leaves) - 2, -1, -1):
             sums[i] = sums[2 * i + 1] + sums[2 * i + 2]
-        return SegmentTree(text, [b - a for a, b in zip(starts, ends, strict=True)], sums)
+        return sums
 
     @property
     def tokens(self) -> int:
@@ -75,6 +80,12 @@ class SegmentTree:
             region += self.text[stop : stop + self.leaf_chars[last]]
             stop += self.leaf_chars[last]
         self.text = self.text[:at] + region + self.text[stop:]
+        if len(region) > 2 * LEAF_CHARS:  # grown too long for one leaf
+            part, leaves = SegmentTree.build(region, count), self.sums[len(self.leaf_chars) - 1 :]
+            leaves[first : last + 1] = part.sums[len(part.leaf_chars) - 1 :]
+            self.leaf_chars[first : last + 1] = part.leaf_chars
+            self.sums = SegmentTree.added_up(leaves)
+            return len(region)
         # The first leaf takes the region; further touched leaves stay, empty.
         self._set(first, len(region), count(region))
         for leaf in range(first + 1, last + 1):
@@ -105,6 +116,7 @@ def build_trees(docs: DataFrame, tokenizer: str, keep: Sequence[str] = ()) -> Da
     """The segment tree of every text: doc_id, text, leaf_chars, sums, and the columns in ``keep``.
 
     ``sums[0]`` is the document's token count. A null text counts as empty and has one empty leaf.
+    Null doc_ids and repeated rows are kept as they are; an empty table gives no rows.
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,10 +125,11 @@ def build_trees(docs: DataFrame, tokenizer: str, keep: Sequence[str] = ()) -> Da
             trees = [SegmentTree.build(text, count) for text in frame["text"]]
             yield frame.assign(leaf_chars=[t.leaf_chars for t in trees], sums=[t.sums for t in trees])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *keep)
+    rows = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *keep)
     kept = "".join(f", {name} {rows.schema[name].dataType.simpleString()}" for name in keep)
     order = ["doc_id", "text", "leaf_chars", "sums", *keep]
-    return rows.mapInPandas(lambda frames: (f[order] for f in run(frames)), TREES + kept)
+    trees = rows.mapInPandas(lambda frames: (f[order] for f in run(frames)), TREES + kept)
+    return trees.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def apply_edits(trees: DataFrame, tokenizer: str) -> DataFrame:
@@ -139,7 +152,7 @@ def apply_edits(trees: DataFrame, tokenizer: str) -> DataFrame:
                     if edit is not None:
                         encoded += tree.replace(edit["start"] or 0, edit["removed"] or 0, edit["inserted"] or "", count)
                 out.append((row.doc_id, tree.text, tree.leaf_chars, tree.sums, before, tree.tokens, encoded))
-            result = pd.DataFrame(out, columns=[c.split()[0] for c in EDITED.split(", ")])
-            yield result.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(out, columns=[c.split()[0] for c in EDITED.split(", ")])
 
-    return trees.select("doc_id", "text", "leaf_chars", "sums", "edits").mapInPandas(run, EDITED)
+    rows = trees.select(F.col("doc_id").cast("string").alias("doc_id"), "text", "leaf_chars", "sums", "edits")
+    return rows.mapInPandas(run, EDITED).withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -120,6 +120,42 @@ def test_edited_counts_equal_fresh_counts(docs, tokenizer):
         assert sum(r["leaf_chars"]) == len(r["text"])
 
 
+def test_repeated_insertions_stay_cheap():
+    tree = token_counts.SegmentTree.build("some words " * 200, lambda t: len(t.split()))
+    encoded = [tree.replace(600, 0, "and five more words here " * 20, lambda t: len(t.split())) for _ in range(100)]
+    assert tree.tokens == len(tree.text.split()) and sum(tree.leaf_chars) == len(tree.text)
+    assert max(encoded[50:]) < 5 * token_counts.LEAF_CHARS
+
+
+def test_ids_beside_a_null_stay_exact(spark, tokenizer):
+    ids = [None, 2**53 + 1, 2**62 + 3]
+    docs = spark.createDataFrame([(i, "a few words") for i in ids], "doc_id long, text string").coalesce(1)
+    packed = packing.pack(packing.pieces(docs, tokenizer))
+    trees = token_counts.build_trees(docs.withColumn("edits", F.lit(None).cast("array<struct<start:int,removed:int,inserted:string>>")), tokenizer, ["edits"])
+    for found in (packed, token_counts.apply_edits(trees, tokenizer)):
+        assert {r["doc_id"] for r in found.collect()} == set(ids)
+
+
+def test_links_between_blocks_equal_brute_force():
+    """Near copies of one made-up text, compared as members of one bucket."""
+    draw = random.Random(8)
+    base = [str(draw.randrange(500)) for _ in range(120)]
+    texts = [[w if draw.random() > share else str(draw.random()) for w in base] for share in (0.0, 0.02, 0.04, 0.06, 0.08, 0.1) for _ in range(12)]
+    sets = [near_dedup.shingle_hashes([w.encode() for w in t], 2) for t in texts]
+    rows = {"set_id": range(len(sets)), "component": [i // 3 for i in range(len(sets))], "n_shingles": [len(s) for s in sets]}
+    rows |= {"signature": [near_dedup.signature(s).tobytes() for s in sets], "shingles": [s.tobytes() for s in sets], "outlier": [True] * len(sets)}
+    right = pa.table({k: pa.array(list(v)) for k, v in rows.items()})
+    left = right.rename_columns([f"a_{c}" for c in right.column_names])
+    found = {(int(a), int(b) // 3) for a, b in zip(*near_dedup.links_between(left, right, 80), strict=True)}
+    wanted = set()
+    for a, one in enumerate(sets):
+        for b, other in enumerate(sets[a + 1 :], a + 1):
+            common = len(np.intersect1d(one, other))
+            if a // 3 != b // 3 and 100 * common >= 80 * (len(one) + len(other) - common):
+                wanted.add((a, b // 3))
+    assert found == wanted and 50 < len(wanted)
+
+
 def test_packing_places_every_token_once(docs, tokenizer):
     size = 128
     rows = packing.pack(packing.pieces(docs, tokenizer, size), size, group_sequences=20).collect()
