@@ -2,7 +2,7 @@
 
 Every stage takes the session, the documents that the stage before kept, and the folder of the
 source tables. Its result is written as Parquet and read again as the next stage's documents, so a
-failed run can resume from the last finished stage.
+lost executor repeats work of its own stage only.
 """
 
 from __future__ import annotations
