@@ -13,13 +13,14 @@ bucket's largest component are compared with the bucket's members in blocks, wit
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from math import comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promoflow.operators.components import connected_components
@@ -34,6 +35,8 @@ BATCH = 28
 MISS_PROBABILITY = 1e-4
 # Rounds with one centre per bucket go on while there are more pairs apart per member than this.
 LINEAR_PAIRS = 2
+# Rows sent to Python at once; a row may hold two whole texts.
+BATCH_ROWS = 500
 # Shingles of the sets that one task compares with others at once.
 BLOCK_SHINGLES = 1 << 20
 
@@ -41,6 +44,18 @@ MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 31, HASHES, dtype=np.uin
 MIX, FINISH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Keeps what Python workers hold of the texts small for the jobs that run inside."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def words_of(text: bytes) -> list[bytes]:
     """Words between ASCII white space, with A-Z lower-cased."""
     return text.lower().split()
@@ -285,17 +300,8 @@ def _links_apart(members: DataFrame, classes: DataFrame, docs: DataFrame, size:
     return asking.groupBy("a_bucket", "a_block", "a_met").cogroup(asked.groupBy("bucket", "block", "met")).applyInArrow(run, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = SIMILARITY) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, kept.
-
-    ``docs`` has ``doc_id`` and ``text``; other columns are not read. Two documents are linked if
-    their sets of ``shingle_words``-word runs (A-Z lower-cased, ASCII white space between words)
-    have at least ``similarity`` per cent in common. ``component_id`` is the smallest doc_id
-    reachable over links, and that document is ``kept``. A text with fewer words is one run; a
-    text that is null or has no word has an empty set and is linked with nothing. Repeated rows
-    are alike: both are kept or none. A row with a null doc_id has a null component_id unless a
-    document with an id is linked with it, and is kept only then if it stands alone.
-    """
+def _set_components(docs: DataFrame, shingle_words: int, similarity: int) -> tuple[DataFrame, DataFrame]:
+    """The rows' shingle sets, and the component_id of each set that a row with an id has."""
     sets = written_table(shingle_sets(docs, shingle_words), "shingle-sets")
     classes = sets.where("set_id is not null and doc_id is not null").groupBy("set_id")
     classes = written_table(classes.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "set-classes")
@@ -324,6 +330,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = S
     reach = classes.select("set_id", "doc_id").join(components, classes["set_id"] == components["node"], "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     smallest = reach.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     by_set = written_table(reach.join(smallest, "component").select("set_id", "component_id"), "set-components")
+    return sets, by_set
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = SIMILARITY) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id, kept.
+
+    ``docs`` has ``doc_id`` and ``text``; other columns are not read. Two documents are linked if
+    their sets of ``shingle_words``-word runs (A-Z lower-cased, ASCII white space between words)
+    have at least ``similarity`` per cent in common. ``component_id`` is the smallest doc_id
+    reachable over links, and that document is ``kept``. A text with fewer words is one run; a
+    text that is null or has no word has an empty set and is linked with nothing. Repeated rows
+    are alike: both are kept or none. A row with a null doc_id has a null component_id unless a
+    document with an id is linked with it, and is kept only then if it stands alone.
+    """
+    with small_batches(docs.sparkSession):
+        sets, by_set = _set_components(docs, shingle_words, similarity)
     result = sets.select("doc_id", "n_shingles", "set_id").join(by_set, "set_id", "left")
     component = F.coalesce("component_id", "doc_id")
     return result.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
