@@ -18,6 +18,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Each partition has a store of its own, which would otherwise reserve megabytes for its logs.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Stores stay open for a while after a run; all of an executor's share this much memory.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "4",
 }
 
 
