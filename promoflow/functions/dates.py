@@ -31,24 +31,14 @@ MONTH_ABBREVIATIONS: tuple[str, ...] = tuple(m[:3] for m in MONTH_NAMES)
 MIN_YEAR = 1900
 MAX_YEAR = 2100
 
-_NAMED_WORDS = "|".join(MONTH_NAMES + MONTH_ABBREVIATIONS)
-_ABBR_WORDS = "|".join(MONTH_ABBREVIATIONS)
-
-NAMED_PATTERN = rf"(?iU)^([0-9]{{1,2}})[/\-\s]+({_NAMED_WORDS})[/\-\s]+([0-9]{{4}})$"
-
-# (pattern, group of year, group of month, group of day); month groups may be words.
-FIXED_PATTERNS: tuple[tuple[str, int, int, int], ...] = (
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 3, 2, 1),
-    (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", 3, 2, 1),
-    (r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$", 3, 2, 1),
-    (r"^([0-9]{4})([0-9]{2})([0-9]{2})$", 1, 2, 3),
-    (r"^([0-9]{4})[/-]([0-9]{1,2})[/-]([0-9]{1,2})$", 1, 2, 3),
-    (r"^([0-9]{4})\.([0-9]{1,2})\.([0-9]{1,2})$", 1, 2, 3),
-    (rf"(?iU)^([0-9]{{1,2}})\s+({_ABBR_WORDS})[a-z]*\s+([0-9]{{4}})$", 3, 2, 1),
-    (rf"(?iU)^({_ABBR_WORDS})[a-z]*\s+([0-9]{{1,2}}),?\s+([0-9]{{4}})$", 3, 1, 2),
-)
+# What is left of a text of three numbers without its digits: day first with equal separators, either
+# order with slashes and dashes, and year first.
+SAME_SEPARATORS = ("//", "--", "..")
+SLASHES_AND_DASHES = ("//", "--", "/-", "-/")
+NUMBER_SEPARATORS = ("//", "--", "..", "/-", "-/")
 
-AMBIGUOUS_PATTERN = r"^([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{4})$"
+DAY_WORD_YEAR = r"(?iU)^[0-9]{1,2}[/\-\s]+[a-z]{3,}[/\-\s]+[0-9]{4}$"
+WORD_DAY_YEAR = r"(?iU)^[a-z]{3,}\s+[0-9]{1,2},?\s+[0-9]{4}$"
 
 _ORDINAL = r"(?i)([0-9])(st|nd|rd|th)\b"
 _TRAILING_TIME = r"(?U)\s*[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$"
@@ -61,10 +51,6 @@ def month_number(word: Column) -> Column:
     return F.when((pos > 0) & word.rlike(r"^[A-Za-z]{3,}$"), pos.cast("int"))
 
 
-def _group(t: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(t, pattern, i)
-
-
 def _as_int(c: Column) -> Column:
     """Integer value of digit text; '' (no match) and anything else give NULL."""
     return c.try_cast("int")
@@ -81,18 +67,20 @@ def make_date(year: Column, month: Column, day: Column) -> Column:
     return F.when(valid, F.when(F.month(d) == month, d))
 
 
-def _in_range(arr: Column) -> Column:
-    """Sorted distinct dates of ``arr`` in the accepted year range."""
-    kept = F.filter(arr, lambda x: x.isNotNull() & F.year(x).between(MIN_YEAR, MAX_YEAR))
-    return F.array_sort(F.array_distinct(kept))
+def make_date_in_range(year: Column, month: Column, day: Column) -> Column:
+    """The calendar date when it is valid and its year is in the accepted range, else NULL."""
+    return F.when(year.between(MIN_YEAR, MAX_YEAR), make_date(year, month, day))
 
 
-def _compact(arr: Column) -> Column:
-    return F.array_sort(F.array_distinct(F.filter(arr, lambda x: x.isNotNull())))
+def _compact(*dates: Column) -> Column:
+    """Sorted distinct dates without NULLs."""
+    return F.sort_array(F.array_except(F.array(*dates), F.array(F.lit(None).cast("date"))))
 
 
-def _word_or_number_month(c: Column) -> Column:
-    return F.coalesce(_as_int(c), month_number(c))
+def all_readings(*arrays: Column) -> Column:
+    """Sorted distinct dates of all arrays, of which any may be NULL."""
+    none = F.array().cast("array<date>")
+    return F.sort_array(F.array_distinct(F.concat(*[F.coalesce(a, none) for a in arrays])))
 
 
 def two_or_four_digit_year(c: Column) -> Column:
@@ -114,58 +102,70 @@ def status(t: Column, named: Column) -> Column:
     return F.when(missing, F.lit("missing")).when(named.isNotNull(), F.lit("named")).otherwise(F.lit("other"))
 
 
-def named_date(t: Column) -> Column:
-    """Day, month name or abbreviation, 4-digit year, valid and in range; else NULL."""
-    d = make_date(
-        _as_int(_group(t, NAMED_PATTERN, 3)),
-        month_number(_group(t, NAMED_PATTERN, 2)),
-        _as_int(_group(t, NAMED_PATTERN, 1)),
-    )
-    return F.get(_in_range(F.array(d)), 0)
+def shape(t: Column) -> dict[str, Column]:
+    """Which kind of date text ``t`` is: ``seps`` (the text without digits), ``digits`` (only when there
+    are eight) and ``parts`` (the pieces between separators)."""
+    seps = F.translate(t, "0123456789", "")
+    eight = F.length(t) - F.length(seps) == 8
+    return {"seps": seps, "digits": F.when(eight, F.regexp_replace(t, r"[^0-9]", "")), "parts": F.split(t, _SEPARATORS)}
+
+
+def word_order(t: Column, seps: Column) -> Column:
+    """'day' or 'word' for a text with a month word, by what comes first; NULL for any other text."""
+    lettered = F.length(seps) >= 4
+    return F.when(lettered & t.rlike(DAY_WORD_YEAR), F.lit("day")).when(lettered & t.rlike(WORD_DAY_YEAR), F.lit("word"))
+
+
+def numbers(parts: Column, seps: Column, order: Column) -> dict[str, Column]:
+    """Day, month and year as read from left to right (``a``, ``b``, ``c``), the month word, and whether
+    the numbers are as long as in a date that begins with the day or with the year."""
+    a, b, c = (F.get(parts, i) for i in range(3))
+    three = seps.isin(*NUMBER_SEPARATORS) & F.length(b).between(1, 2)
+    return {
+        "a": F.when(three | (order == "day"), _as_int(a)),
+        "b": F.when(three | (order == "word"), _as_int(b)),
+        "c": F.when(three | order.isNotNull(), _as_int(c)),
+        "word": F.when(order == "day", F.lower(b)).when(order == "word", F.lower(a)),
+        "day_led": three & F.length(a).between(1, 2) & (F.length(c) == 4),
+        "year_led": three & (F.length(a) == 4) & F.length(c).between(1, 2),
+    }
 
 
-def digits_only(t: Column) -> Column:
-    return F.regexp_replace(t, r"[^0-9]", "")
+def month_of_word(word: Column) -> Column:
+    """1-12 for a lower-case word whose first three letters name a month, else NULL."""
+    pos = F.array_position(lit_array(MONTH_ABBREVIATIONS), F.substring(word, 1, 3))
+    return F.when(pos > 0, pos.cast("int"))
 
 
-def candidates(t: Column, digits: Column) -> Column:
+def named_date(order: Column, word: Column, worded: Column) -> Column:
+    """The date of a text of day, month name or abbreviation, and 4-digit year; else NULL."""
+    return F.when((order == "day") & word.isin(*MONTH_NAMES, *MONTH_ABBREVIATIONS), worded)
+
+
+def worded_date(order: Column, a: Column, b: Column, c: Column, month: Column) -> Column:
+    """The date of a text with a month word, if valid and in range."""
+    return F.when(order.isNotNull(), make_date_in_range(c, month, F.coalesce(a, b)))
+
+
+def digits_date(digits: Column) -> Column:
+    """Eight digits read as yyyyMMdd, if valid and in range."""
+    year, month, day = (_as_int(F.substring(digits, i, n)) for i, n in ((1, 4), (5, 2), (7, 2)))
+    return make_date_in_range(year, month, day)
+
+
+def candidates(t: Column, seps: Column, order: Column, digits: Column, day_first: Column, year_first: Column, worded: Column) -> Column:
     """Sorted distinct readings under the digits rule and the fixed patterns.
 
-    ``digits`` is ``digits_only(t)``, passed in so it is computed once.
+    A month word after the day counts here only when blanks alone separate the parts.
     """
-    parts = [
-        F.when(
-            F.length(digits) == 8,
-            make_date(
-                _as_int(F.substring(digits, 1, 4)),
-                _as_int(F.substring(digits, 5, 2)),
-                _as_int(F.substring(digits, 7, 2)),
-            ),
-        )
-    ]
-    for pattern, yi, mi, di in FIXED_PATTERNS:
-        d = make_date(
-            _as_int(_group(t, pattern, yi)),
-            _word_or_number_month(_group(t, pattern, mi)),
-            _as_int(_group(t, pattern, di)),
-        )
-        parts.append(F.when(t.rlike(pattern), d))
-    return _in_range(F.array(*parts))
-
-
-def ambiguous_parts(t: Column) -> tuple[Column, Column, Column]:
-    """(a, b, yyyy) of a whole-text ``a[/-]b[/-]yyyy``, each NULL when the text has another shape."""
-    return tuple(_as_int(_group(t, AMBIGUOUS_PATTERN, i)) for i in (1, 2, 3))
-
-
-def ambiguous_readings(a: Column, b: Column, y: Column) -> tuple[Column, Column]:
-    """(day_first, month_first) readings; the year is not range-checked."""
-    return make_date(y, b, a), make_date(y, a, b)
+    numbered = F.when(seps.isin(*SAME_SEPARATORS) & F.year(day_first).between(MIN_YEAR, MAX_YEAR), day_first)
+    blanks_only = (order == "word") | ~(t.contains("/") | t.contains("-"))
+    return _compact(digits, numbered, year_first, F.when(blanks_only, worded))
 
 
 def ambiguous_kept(day_first: Column, month_first: Column, role: str, as_of: Column) -> Column:
     """Readings that stay in play; an end keeps only a reading nearer to ``as_of`` by 30+ days."""
-    both = _compact(F.array(day_first, month_first))
+    both = _compact(day_first, month_first)
     if role == "start":
         return both
 
@@ -183,24 +183,36 @@ def ambiguous_kept(day_first: Column, month_first: Column, role: str, as_of: Col
 def fallback_tokens(t: Column) -> Column:
     """Tokens of the text with ordinals and a trailing time removed and separators unified."""
     s = F.regexp_replace(F.regexp_replace(t, _ORDINAL, "$1"), _TRAILING_TIME, "")
-    return F.filter(F.split(F.regexp_replace(s, _SEPARATORS, " "), " "), lambda x: x != "")
+    return F.array_remove(F.split(s, _SEPARATORS), "")
 
 
-def fallback_readings(tokens: Column) -> Column:
-    """Free-form readings of exactly three tokens (see the module notes)."""
-    a, b, c = (F.get(tokens, i) for i in range(3))
+def fallback_numbers(tokens: Column) -> dict[str, Column]:
+    """What each of exactly three tokens can stand for: a day or month number, a month word, a year."""
+    a, b, c = (F.when(F.size(tokens) == 3, F.get(tokens, i)) for i in range(3))
 
     def small(x: Column) -> Column:
         return _as_int(F.when(x.rlike(r"^[0-9]{1,2}$"), x))
 
-    readings = [
-        make_date(two_or_four_digit_year(c), month_number(b), small(a)),  # day, month word, year
-        make_date(two_or_four_digit_year(c), month_number(a), small(b)),  # month word, day, year
-        make_date(two_or_four_digit_year(c), small(b), small(a)),  # numbers, day first
-        make_date(two_or_four_digit_year(c), small(a), small(b)),  # numbers, month first
-        make_date(_as_int(F.when(a.rlike(r"^[0-9]{4}$"), a)), small(c), small(b)),  # year, day, month
-    ]
-    return F.when(F.size(tokens) == 3, _in_range(F.array(*readings))).otherwise(F.array().cast("array<date>"))
+    return {
+        "small_a": small(a),
+        "small_b": small(b),
+        "small_c": small(c),
+        "month_a": month_number(a),
+        "month_b": month_number(b),
+        "year_a": _as_int(F.when(a.rlike(r"^[0-9]{4}$"), a)),
+        "year_c": two_or_four_digit_year(c),
+    }
+
+
+def fallback_readings(n: dict[str, Column]) -> Column:
+    """Free-form readings of the ``fallback_numbers`` of a text, sorted."""
+    return _compact(
+        make_date_in_range(n["year_c"], n["month_b"], n["small_a"]),  # day, month word, year
+        make_date_in_range(n["year_c"], n["month_a"], n["small_b"]),  # month word, day, year
+        make_date_in_range(n["year_c"], n["small_b"], n["small_a"]),  # numbers, day first
+        make_date_in_range(n["year_c"], n["small_a"], n["small_b"]),  # numbers, month first
+        make_date_in_range(n["year_a"], n["small_c"], n["small_b"]),  # year, day, month
+    )
 
 
 def resolve_start(st: Column, named: Column, pool: Column, as_of: Column) -> Column:

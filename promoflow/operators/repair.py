@@ -17,6 +17,7 @@ from promoflow.functions.text import starts_with_any, strip
 from promoflow.rules import DEFAULT_SUPPORT_TYPE, EMPTY_FIELD_DEFAULTS, FIELDS, NO_TV_MODEL, Rules
 
 DATE_ROLES = ("start", "end")
+DATE_STAGES = ("text", "named", "status", "cands", "amb", "day_first", "month_first", "kept", "fb", "pool")
 
 
 def empty_column_defaults(canonical: DataFrame) -> DataFrame:
@@ -72,46 +73,49 @@ def with_promo_suffix(promo: Column, model: Column, is_wbw: Column) -> Column:
 def add_date_stages(lines: DataFrame, role: str) -> DataFrame:
     """Adds the text, status, candidates, ambiguous readings, fallback readings and the pool of one role.
 
-    Each stage is its own projection so that large sub-expressions are computed once and
-    referenced by name, which keeps the plan and the generated code small.
+    Each stage is its own projection that takes the earlier ones by name. So every part of a text is
+    matched and every date worked out once per line, however many rules ask for it.
     """
     p = role
+    given = lines.columns
 
     def c(name: str) -> Column:
         return F.col(f"{p}_{name}")
 
-    lines = lines.withColumn(f"{p}_text", D.clean(F.col(f"{p}_date_raw")))
-    a, b, y = D.ambiguous_parts(c("text"))
-    lines = lines.withColumns(
+    def add(stage: dict[str, Column]) -> None:
+        nonlocal lines
+        lines = lines.withColumns({f"{p}_{name}": value for name, value in stage.items()})
+
+    add({"text": D.clean(c("date_raw"))})
+    add(D.shape(c("text")))
+    add({"order": D.word_order(c("text"), c("seps"))})
+    add(D.numbers(c("parts"), c("seps"), c("order")))
+    either_order = c("day_led") & c("seps").isin(*D.SLASHES_AND_DASHES)
+    add(
         {
-            f"{p}_named": D.named_date(c("text")),
-            f"{p}_digits": D.digits_only(c("text")),
-            f"{p}_tokens": D.fallback_tokens(c("text")),
-            f"{p}_a": a,
-            f"{p}_b": b,
-            f"{p}_y": y,
+            "month": D.month_of_word(c("word")),
+            "dmy": F.when(c("day_led"), D.make_date(c("c"), c("b"), c("a"))),
+            "mdy": F.when(either_order, D.make_date(c("c"), c("a"), c("b"))),
+            "ymd": F.when(c("year_led"), D.make_date_in_range(c("a"), c("b"), c("c"))),
+            "digits_date": D.digits_date(c("digits")),
         }
     )
-    lines = lines.withColumn(f"{p}_status", D.status(c("text"), c("named")))
+    add({"worded": D.worded_date(c("order"), c("a"), c("b"), c("c"), c("month"))})
+    add({"named": D.named_date(c("order"), c("word"), c("worded"))})
+    add({"status": D.status(c("text"), c("named"))})
     other = c("status") == "other"
-    day_first, month_first = D.ambiguous_readings(c("a"), c("b"), c("y"))
-    lines = lines.withColumns(
-        {
-            f"{p}_cands": F.when(other, D.candidates(c("text"), c("digits"))),
-            f"{p}_amb": other & c("y").isNotNull(),
-            f"{p}_day_first": F.when(other, day_first),
-            f"{p}_month_first": F.when(other, month_first),
-        }
-    )
-    kept = D.ambiguous_kept(c("day_first"), c("month_first"), role, F.col("as_of"))
-    lines = lines.withColumn(f"{p}_kept", F.when(c("amb"), kept))
-    empty = F.array().cast("array<date>")
-    none_yet = (F.size(F.coalesce(c("cands"), empty)) == 0) & (F.size(F.coalesce(c("kept"), empty)) == 0)
-    lines = lines.withColumn(f"{p}_fb", F.when(other & none_yet, D.fallback_readings(c("tokens"))))
-    pool = F.array_sort(
-        F.array_distinct(F.concat(F.coalesce(c("cands"), empty), F.coalesce(c("kept"), empty), F.coalesce(c("fb"), empty)))
-    )
-    return lines.withColumn(f"{p}_pool", pool).drop(f"{p}_digits", f"{p}_tokens", f"{p}_a", f"{p}_b", f"{p}_y")
+    cands = D.candidates(c("text"), c("seps"), c("order"), c("digits_date"), c("dmy"), c("ymd"), c("worded"))
+    add({"cands": F.when(other, cands), "amb": F.coalesce(other & either_order, F.lit(False))})
+    add({"day_first": F.when(c("amb"), c("dmy")), "month_first": F.when(c("amb"), c("mdy"))})
+    add({"kept": F.when(c("amb"), D.ambiguous_kept(c("day_first"), c("month_first"), role, F.col("as_of")))})
+    unread = other & (F.size(c("cands")) == 0) & (~c("amb") | (F.size(c("kept")) == 0))
+    add({"unread": unread})
+    add({"tokens": F.when(c("unread"), D.fallback_tokens(c("text")))})
+    free = D.fallback_numbers(c("tokens"))
+    add(free)
+    add({"fb": F.when(c("unread"), D.fallback_readings({name: c(name) for name in free}))})
+    add({"pool": D.all_readings(c("cands"), c("kept"), c("fb"))})
+    return lines.select(*given, *[c(name) for name in DATE_STAGES])
 
 
 def repair(lines: DataFrame, rules: Rules) -> DataFrame:

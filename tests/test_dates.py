@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -85,3 +86,9 @@ def test_dates_stay_in_the_jvm(spark):
     df = spark.createDataFrame([("20250502", "03/06/2025", AS_OF)], "start_date_raw string, end_date_raw string, as_of date")
     plan = resolve_dates(df).select(F.col("end_date"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_each_text_is_matched_a_few_times_only(spark):
+    df = spark.createDataFrame([("20250502", "03/06/2025", AS_OF)], "start_date_raw string, end_date_raw string, as_of date")
+    plan = resolve_dates(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"(?i)rlike|regexp_|split\(", plan)) < 60
