@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from promoflow.operators import layout, phasing
 from promoflow.operators.components import connected_components
+from promoflow.operators.joins import spread
 from promoflow.plans.analytics import code_clusters
 from promoflow.plans.ordering import source_order
 from promoflow.plans.outputs import write_by_submitter
@@ -79,3 +80,9 @@ def test_reruns_replace_all_submitters_in_scope(spark, tmp_path):
     assert written() == [("a", 4), ("c", 3)]
     write_by_submitter(table(("a", 5)), out)
     assert written() == [("a", 5)]
+
+
+def test_few_costly_rows_are_spread_over_tasks(spark):
+    labels = spark.createDataFrame([(f"label {i}",) for i in range(400)], "label string")
+    tasks = spread(labels.distinct(), F.xxhash64("label")).select(F.spark_partition_id().alias("task"))
+    assert tasks.distinct().count() > 1
