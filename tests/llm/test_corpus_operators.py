@@ -256,6 +256,33 @@ def test_search_equals_brute_force(spark):
     assert sorted(tuple(r) for r in got.collect()) == want
 
 
+def test_search_over_many_blocks_skips_groups_that_lie_too_far(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    centres = 3 * np.eye(8)
+    vectors = (centres[np.arange(800) // 100] + draw.normal(size=(800, 8)) / 20).round(3)
+    whole = np.floor(1024 * vectors)
+    ids = np.arange(800)
+    monkeypatch.setattr(vector_search, "GROUP", 100)
+    pivots = vector_search.choose_pivots(whole, 8)
+    norms = (whole**2).sum(axis=1)
+    reach = vector_search.group_reach(vector_search.distances(whole, pivots), norms)
+    highest = vector_search.highest_products(vector_search.distances(whole[:5], pivots), norms[:5], reach)
+    met = []
+    products = vector_search.products
+    monkeypatch.setattr(vector_search, "products", lambda q, q_ids, v, v_ids: met.append(v_ids[0]) or products(q, q_ids, v, v_ids))
+    vector_search.best_of_block(whole[:5], ids[:5], whole, ids, highest, np.full(5, -np.inf), 10, 0.0)
+    assert met == [0]
+
+    monkeypatch.setattr(vector_search, "BLOCK_NUMBERS", 8 * 150)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in vector_search.top_k(rows, F.col("vec_id") % 50 == 0, 10, pivots=8).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    for q in range(0, 800, 50):
+        scores = whole @ whole[q]
+        assert got[q] == [(i, scores[i]) for i in np.lexsort((ids, -scores)) if i != q][:10]
+
+
 def test_search_is_exact_for_large_components(spark):
     """Products of large components that cancel out or meet small ones fit a long, and count in full."""
     vectors = [[3e5, 1.0], [4e5, 0.0], [5e5, 0.0], [1e13, -3e18 / 1024], [2.0, 7.0], [0.0, 1e3]]
