@@ -72,7 +72,7 @@ def make_date_in_range(year: Column, month: Column, day: Column) -> Column:
     return F.when(year.between(MIN_YEAR, MAX_YEAR), make_date(year, month, day))
 
 
-def _compact(*dates: Column) -> Column:
+def sorted_dates(*dates: Column) -> Column:
     """Sorted distinct dates without NULLs."""
     return F.sort_array(F.array_except(F.array(*dates), F.array(F.lit(None).cast("date"))))
 
@@ -160,14 +160,16 @@ def candidates(t: Column, seps: Column, order: Column, digits: Column, day_first
     """
     numbered = F.when(seps.isin(*SAME_SEPARATORS) & F.year(day_first).between(MIN_YEAR, MAX_YEAR), day_first)
     blanks_only = (order == "word") | ~(t.contains("/") | t.contains("-"))
-    return _compact(digits, numbered, year_first, F.when(blanks_only, worded))
+    return sorted_dates(digits, numbered, year_first, F.when(blanks_only, worded))
 
 
-def ambiguous_kept(day_first: Column, month_first: Column, role: str, as_of: Column) -> Column:
-    """Readings that stay in play; an end keeps only a reading nearer to ``as_of`` by 30+ days."""
-    both = _compact(day_first, month_first)
-    if role == "start":
-        return both
+def all_or_none(pool: Column) -> Column:
+    """``pool``, or no date at all for NULL."""
+    return F.coalesce(pool, F.array().cast("array<date>"))
+
+
+def ambiguous_kept(day_first: Column, month_first: Column, both: Column, as_of: Column) -> Column:
+    """Of an end's two readings only the one nearer to ``as_of`` by 30+ days, if there is one, else ``both``."""
 
     def dist(x: Column) -> Column:
         return F.abs(F.datediff(x, as_of) - F.lit(1))
@@ -206,7 +208,7 @@ def fallback_numbers(tokens: Column) -> dict[str, Column]:
 
 def fallback_readings(n: dict[str, Column]) -> Column:
     """Free-form readings of the ``fallback_numbers`` of a text, sorted."""
-    return _compact(
+    return sorted_dates(
         make_date_in_range(n["year_c"], n["month_b"], n["small_a"]),  # day, month word, year
         make_date_in_range(n["year_c"], n["month_a"], n["small_b"]),  # month word, day, year
         make_date_in_range(n["year_c"], n["small_b"], n["small_a"]),  # numbers, day first

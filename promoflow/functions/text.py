@@ -11,13 +11,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 _SPACE_RUN = r"(?U)\s+"
 
 
 def strip(c: Column) -> Column:
     """Remove leading and trailing Unicode whitespace; NULL stays NULL."""
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+    return F.btrim(c, F.lit(_WHITE_SPACE))
 
 
 def collapse_spaces(c: Column) -> Column:
@@ -43,26 +44,30 @@ def lit_array(values: Iterable[str]) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
+def _matches_any(c: Column, parts: Iterable[str], before: str = "", after: str = "") -> Column:
+    """One pattern for all ``parts``, so that ``c`` is worked out once; NULL input gives false."""
+    parts = list(parts)
+    if not parts:
+        return F.lit(False)
+    return F.coalesce(c.rlike(before + "(?:" + "|".join(f"\\Q{p}\\E" for p in parts) + ")" + after), F.lit(False))
+
+
 def starts_with_any(c: Column, prefixes: Iterable[str]) -> Column:
     """True when ``c`` starts with one of ``prefixes`` (NULL input gives false)."""
-    cond = F.lit(False)
-    for p in prefixes:
-        cond = cond | F.coalesce(c.startswith(p), F.lit(False))
-    return cond
+    return _matches_any(c, prefixes, before="^")
 
 
 def ends_with_any(c: Column, suffixes: Iterable[str]) -> Column:
-    cond = F.lit(False)
-    for s in suffixes:
-        cond = cond | F.coalesce(c.endswith(s), F.lit(False))
-    return cond
+    return _matches_any(c, suffixes, after=r"\z")
 
 
 def contains_any(c: Column, parts: Iterable[str]) -> Column:
-    cond = F.lit(False)
-    for p in parts:
-        cond = cond | F.coalesce(c.contains(p), F.lit(False))
-    return cond
+    return _matches_any(c, parts)
+
+
+def begins_with_na(c: Column) -> Column:
+    """True for text that, stripped and upper-cased, begins with NA (the last letter also becomes an A)."""
+    return c.rlike("(?U)^\\s*[nN][aA\u1e9a]")
 
 
 def split_tokens(c: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from promoflow.functions.classify import budget_allocation, model_segment, product_type, reason_code
 from promoflow.functions.dates import yyyymmdd_or_na
 from promoflow.functions.naming import promotion_name
-from promoflow.functions.text import strip
+from promoflow.functions.text import begins_with_na, strip
 from promoflow.operators.joins import broadcast_if_small
 from promoflow.operators.phasing import expected_cost
 from promoflow.rules import VALIDATION_MESSAGES, Rules
@@ -116,7 +116,7 @@ def render(c: Column, kind: str) -> Column:
 
 def starts_with_na(values: list[Column]) -> Column:
     """True when any value, stripped and upper-cased, begins with 'NA'."""
-    return F.exists(F.array(*values), lambda v: F.upper(strip(v)).startswith("NA"))
+    return F.exists(F.array(*values), begins_with_na)
 
 
 def combined_table(monthly: DataFrame, dim: DataFrame, rules: Rules) -> DataFrame:

@@ -2,6 +2,7 @@
 
 All repairs are column expressions over one wide frame of lines; only the count that tells whether a
 field is empty on every line of a file looks at other lines, and it reuses the partitioning by file.
+Typed dates are read once per distinct text and joined to the lines.
 Contract views (support defaults, swaps, coerced amounts, date stages, rejects) are projections
 of the same frame, so Catalyst prunes whatever a query does not read.
 """
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 from promoflow.functions import dates as D
 from promoflow.functions.numbers import coerce_amount, coerce_quantity
 from promoflow.functions.text import starts_with_any, strip
+from promoflow.operators.joins import broadcast_if_small, spread
 from promoflow.rules import DEFAULT_SUPPORT_TYPE, EMPTY_FIELD_DEFAULTS, FIELDS, NO_TV_MODEL, Rules
+from promoflow.storage import written_table
 
 DATE_ROLES = ("start", "end")
-DATE_STAGES = ("text", "named", "status", "cands", "amb", "day_first", "month_first", "kept", "fb", "pool")
+TEXT_STAGES = ("text", "named", "status", "cands", "amb", "day_first", "month_first", "fb")
+DATE_STAGES = (*TEXT_STAGES, "kept", "pool")
 
 
 def empty_column_defaults(canonical: DataFrame) -> DataFrame:
@@ -71,23 +75,19 @@ def with_promo_suffix(promo: Column, model: Column, is_wbw: Column) -> Column:
     return F.when(is_wbw, joined).otherwise(promo)
 
 
-def add_date_stages(lines: DataFrame, role: str) -> DataFrame:
-    """Adds the text, status, candidates, ambiguous readings, fallback readings and the pool of one role.
+def date_readings(typed: DataFrame) -> DataFrame:
+    """Every reading of each text ``raw`` that does not depend on the line it stands on.
 
-    Each stage is its own projection that takes the earlier ones by name. So every part of a text is
-    matched and every date worked out once per line, however many rules ask for it.
+    ``both`` has the day-first and month-first readings, ``pool`` all readings. Each stage is its own
+    projection that takes the earlier ones by name, so a part of a text is matched only once.
     """
-    p = role
-    given = lines.columns
-
-    def c(name: str) -> Column:
-        return F.col(f"{p}_{name}")
+    texts, c = typed.select("raw"), F.col
 
     def add(stage: dict[str, Column]) -> None:
-        nonlocal lines
-        lines = lines.withColumns({f"{p}_{name}": value for name, value in stage.items()})
+        nonlocal texts
+        texts = texts.withColumns(stage)
 
-    add({"text": D.clean(c("date_raw"))})
+    add({"text": D.clean(c("raw"))})
     add(D.shape(c("text")))
     add({"order": D.word_order(c("text"), c("seps"))})
     add(D.numbers(c("parts"), c("seps"), c("order")))
@@ -108,15 +108,39 @@ def add_date_stages(lines: DataFrame, role: str) -> DataFrame:
     cands = D.candidates(c("text"), c("seps"), c("order"), c("digits_date"), c("dmy"), c("ymd"), c("worded"))
     add({"cands": F.when(other, cands), "amb": F.coalesce(other & either_order, F.lit(False))})
     add({"day_first": F.when(c("amb"), c("dmy")), "month_first": F.when(c("amb"), c("mdy"))})
-    add({"kept": F.when(c("amb"), D.ambiguous_kept(c("day_first"), c("month_first"), role, F.col("as_of")))})
-    unread = other & (F.size(c("cands")) == 0) & (~c("amb") | (F.size(c("kept")) == 0))
-    add({"unread": unread})
-    add({"tokens": F.when(c("unread"), D.fallback_tokens(c("text")))})
+    add({"both": F.when(c("amb"), D.sorted_dates(c("day_first"), c("month_first")))})
+    unread = other & (F.size(c("cands")) == 0) & (~c("amb") | (F.size(c("both")) == 0))
+    add({"tokens": F.when(unread, D.fallback_tokens(c("text"))), "unread": unread})
     free = D.fallback_numbers(c("tokens"))
     add(free)
     add({"fb": F.when(c("unread"), D.fallback_readings({name: c(name) for name in free}))})
-    add({"pool": D.all_readings(c("cands"), c("kept"), c("fb"))})
-    return lines.select(*given, *[c(name) for name in DATE_STAGES])
+    add({"pool": D.all_readings(c("cands"), c("both"), c("fb"))})
+    return texts.select("raw", *TEXT_STAGES, "both", "pool")
+
+
+def add_date_stages(lines: DataFrame, role: str, readings: DataFrame) -> DataFrame:
+    """Adds the text, status, candidates, ambiguous readings, fallback readings and the pool of one role.
+
+    ``readings`` comes from ``date_readings``. Only which of two ambiguous readings stay depends on the
+    line, by its role and processing date.
+    """
+    p, given = role, lines.columns
+
+    def c(name: str) -> Column:
+        return F.col(f"{p}_{name}")
+
+    found = readings.select(*[F.col(name).alias(f"{p}_{name}") for name in readings.columns])
+    lines = lines.join(broadcast_if_small(found), c("date_raw") == c("raw"), "left")
+    kept = c("both") if role == "start" else D.ambiguous_kept(c("day_first"), c("month_first"), c("both"), F.col("as_of"))
+    stages = {
+        f"{p}_status": F.coalesce(c("status"), F.lit("missing")),
+        f"{p}_amb": F.coalesce(c("amb"), F.lit(False)),
+        f"{p}_kept": F.when(c("amb"), kept),
+    }
+    lines = lines.withColumns(stages)
+    dropped = F.size(c("kept")) < F.size(c("both"))
+    pool = F.when(dropped, D.all_readings(c("cands"), c("kept"))).otherwise(D.all_or_none(c("pool")))
+    return lines.withColumn(f"{p}_pool", pool).select(*given, *[c(name) for name in DATE_STAGES])
 
 
 def repair(lines: DataFrame, rules: Rules) -> DataFrame:
@@ -167,10 +191,14 @@ def repair(lines: DataFrame, rules: Rules) -> DataFrame:
 def resolve_dates(lines: DataFrame) -> DataFrame:
     """Adds every date stage of both roles, ``start_date``, ``end_date`` and ``clamped``.
 
-    Needs ``start_date_raw``, ``end_date_raw`` (text) and ``as_of`` (the processing date).
+    Needs ``start_date_raw``, ``end_date_raw`` (text) and ``as_of`` (the processing date). ``lines`` are
+    read twice: each text is worked out once, however many lines and roles have it, and joined back.
     """
+    typed = lines.select(F.explode(F.array(*[f"{role}_date_raw" for role in DATE_ROLES])).alias("raw"))
+    typed = spread(typed.where(F.col("raw").isNotNull()).distinct(), F.xxhash64("raw"))
+    readings = written_table(date_readings(typed), "date-readings")
     for role in DATE_ROLES:
-        lines = add_date_stages(lines, role)
+        lines = add_date_stages(lines, role, readings)
     start = D.resolve_start(F.col("start_status"), F.col("start_named"), F.col("start_pool"), F.col("as_of"))
     lines = lines.withColumn("start_date", start)
     clamped = (

@@ -182,7 +182,7 @@ class FormPipeline:
     @cached_property
     def lines(self) -> DataFrame:
         """Every canonical line with all repairs and the ``kept`` flag."""
-        return self._cut(repair.repair(self.defaulted, self.rules))
+        return self._cut(repair.repair(self._cut(self.defaulted), self.rules))
 
     @cached_property
     def repaired(self) -> DataFrame:

@@ -92,3 +92,10 @@ def test_each_text_is_matched_a_few_times_only(spark):
     df = spark.createDataFrame([("20250502", "03/06/2025", AS_OF)], "start_date_raw string, end_date_raw string, as_of date")
     plan = resolve_dates(df)._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"(?i)rlike|regexp_|split\(", plan)) < 60
+
+
+def test_a_text_is_read_once_however_many_lines_have_it(spark):
+    """The plan over the lines only joins the readings of the texts; it matches no pattern itself."""
+    df = spark.createDataFrame([("20250502", "03/06/2025", AS_OF)] * 3, "start_date_raw string, end_date_raw string, as_of date")
+    plan = resolve_dates(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"(?i)rlike|regexp_|split\(", plan)

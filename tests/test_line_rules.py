@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from promoflow.functions import text
 from promoflow.functions.classify import budget_allocation, model_segment, product_type
 from promoflow.functions.naming import promotion_name, title_case
 from promoflow.functions.numbers import coerce_amount, coerce_quantity
@@ -142,3 +143,14 @@ def test_promotion_names(spark):
 def test_title_case(spark):
     got = _column(spark, ["oled tv CIH summer CO-OP"], lambda v: title_case(v, RULES))
     assert got == ["OLED TV Summer Co-op"]
+
+
+def test_text_rules_for_every_kind_of_space_and_special_letters(spark):
+    characters = spark.range(1, 0xD800).select(F.expr("decode(unhex(lpad(hex(id), 4, '0')), 'UTF-16BE')").alias("c"))
+    padded = F.concat("c", F.lit("x"), "c")
+    assert characters.where(text.strip(padded) != F.regexp_replace(padded, r"(?U)^\s+|\s+$", "")).count() == 0
+    assert characters.where(text.begins_with_na(F.concat(F.lit(" n"), "c")) != F.upper(F.concat(F.lit("n"), "c")).startswith("NA")).count() == 0
+    a = F.lit("a.b\n")
+    rules = [text.starts_with_any(a, ["x", "a."]), text.starts_with_any(a, ["ab", ".."]), text.ends_with_any(a, ["b"]), text.ends_with_any(a, ["b\n"])]
+    rules += [text.contains_any(a, ["."]), text.contains_any(a, []), text.contains_any(F.lit(None).cast("string"), ["a"])]
+    assert list(spark.range(1).select(*rules).first()) == [True, False, False, True, True, False, False]
