@@ -117,3 +117,11 @@ def test_a_replayed_batch_counts_once(spark, tmp_path, mode):
                 assert store.index().count() == 2
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+
+
+def test_a_batch_hands_the_form_job_only_the_grids_of_its_deliveries(spark, tmp_path):
+    tables = write_tables(spark, tmp_path, [(i, "ann", f"{i}.xlsx", 0, [HEADER, line()]) for i in (1, 2, 3)])
+    store = FormStore(spark, str(tmp_path / "store"), tables)
+    grids = store._tables_of(tables.form_files.where("file_id = 2")).sheet_rows
+    assert [r.file_id for r in grids.select("file_id").distinct().collect()] == [2]
+    assert set(grids.columns) == set(tables.sheet_rows.columns)
