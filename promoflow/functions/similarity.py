@@ -18,19 +18,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from promoflow.functions.text import split_tokens
-
 
 def _sim(a: Column, b: Column) -> Column:
     la, lb = F.length(a), F.length(b)
     return F.lit(200.0) * (F.greatest(la, lb) - F.levenshtein(a, b)) / (la + lb)
 
 
-def similarity(a: Column, b: Column) -> Column:
+def similarity(a: Column, b: Column, ta: Column, tb: Column) -> Column:
+    """Score of ``a`` and ``b``, whose whitespace-separated tokens are ``ta`` and ``tb``."""
     la, lb = F.length(a), F.length(b)
     ratio = F.greatest(la, lb) / F.least(la, lb)
-    ta, tb = split_tokens(a), split_tokens(b)
-    sa, sb = F.array_join(F.array_sort(ta), " "), F.array_join(F.array_sort(tb), " ")
+    sa, sb = F.array_join(F.sort_array(ta), " "), F.array_join(F.sort_array(tb), " ")
     set_a, set_b = F.array_distinct(ta), F.array_distinct(tb)
     contains_set = (F.size(F.array_except(set_a, set_b)) == 0) | (F.size(F.array_except(set_b, set_a)) == 0)
     near = ratio < F.lit(1.5)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promoflow.functions.similarity import similarity
-from promoflow.functions.text import collapse_spaces, contains_any, lit_array, strip
+from promoflow.functions.text import collapse_spaces, contains_any, lit_array, split_tokens, strip
 from promoflow.operators.joins import broadcast_if_small, spread
 from promoflow.rules import FIELDS, MISSING_TOKENS, Rules
 
@@ -53,13 +53,12 @@ def sheet_select(rows: DataFrame, rules: Rules) -> DataFrame:
 
 
 def header_keyword_score(cells: Column, keywords: tuple[str, ...]) -> Column:
-    """How many keywords occur in at least one lower-cased cell text."""
-    texts = F.transform(cells, lambda c: F.lower(c["text"]))
+    """How many keywords occur in at least one lower-cased cell text.
 
-    def occurs(k: str) -> Column:
-        return F.exists(texts, lambda t: F.coalesce(t.contains(k), F.lit(False))).cast("int")
-
-    hits = [occurs(k) for k in keywords]
+    The texts are searched as one, with a character between them that no keyword has.
+    """
+    text = F.lower(F.concat_ws("\x00", cells["text"]))
+    hits = [text.contains(k).cast("int") for k in keywords]
     total = hits[0]
     for h in hits[1:]:
         total = total + h
@@ -131,20 +130,27 @@ def header_cells(headers: DataFrame) -> DataFrame:
 
 def _synonym_table(rules: Rules) -> Column:
     rows = [
-        F.struct(F.lit(f).alias("field"), F.lit(fi).alias("fi"), F.lit(s).alias("synonym"), F.lit(si).alias("si"))
+        F.struct(
+            F.lit(f).alias("field"),
+            F.lit(fi).alias("fi"),
+            F.lit(s).alias("synonym"),
+            F.lit(si).alias("si"),
+            lit_array(s.split()).cast("array<string>").alias("synonym_tokens"),
+        )
         for f, fi, s, si in rules.synonym_rows()
     ]
     return F.array(*rows)
 
 
 def label_scores(labels: DataFrame, rules: Rules) -> DataFrame:
-    """Per distinct label: recognised, best score and, per field, the best synonym and its score.
+    """Per distinct label: recognised, best score and, per field that it may name, the best synonym and its score.
 
     The synonym list is a fixed rule table, so each distinct label fans out to a constant number
     of (label, synonym) pairs.
     """
     distinct = spread(labels.select("label").distinct(), F.xxhash64("label"))
-    pairs = distinct.select("label", F.inline(_synonym_table(rules)))
+    tokens = distinct.withColumn("tokens", split_tokens(F.col("label")))
+    pairs = tokens.select("label", "tokens", F.inline(_synonym_table(rules)))
     scored = pairs.select(
         "label",
         "field",
@@ -152,7 +158,7 @@ def label_scores(labels: DataFrame, rules: Rules) -> DataFrame:
         "synonym",
         "si",
         F.when(F.col("label") == F.col("synonym"), F.lit(100.0))
-        .otherwise(similarity(F.col("label"), F.col("synonym")))
+        .otherwise(similarity(F.col("label"), F.col("synonym"), F.col("tokens"), F.col("synonym_tokens")))
         .alias("score"),
         (F.col("label") == F.col("synonym")).alias("exact"),
     )
@@ -167,12 +173,13 @@ def label_scores(labels: DataFrame, rules: Rules) -> DataFrame:
         (-F.col("b.neg_si")).alias("si"),
         F.col("b.synonym").alias("synonym"),
     )
+    threshold = F.lit(rules.similarity_threshold)
+    may_name = (F.col("exact") == 1) | (F.col("b.score") >= threshold)
     agg = per_field.groupBy("label").agg(
         F.max("b.score").alias("best_score"),
         F.max("exact").alias("any_exact"),
-        F.collect_list(field_best).alias("field_best"),
+        F.collect_list(F.when(may_name, field_best)).alias("field_best"),
     )
-    threshold = F.lit(rules.similarity_threshold)
     recognised = (F.col("label") != "") & ((F.col("any_exact") == 1) | (F.col("best_score") >= threshold))
     return agg.select(
         "label",
@@ -338,26 +345,24 @@ def _cell_text(col_idx: Column) -> Column:
 
 
 def body_rows(sheet_rows: DataFrame, layout: DataFrame) -> DataFrame:
-    """Form-sheet rows at or after the body start, each once, with their file's layout.
+    """Form-sheet rows at or after the body start, copies included, with their file's layout.
 
-    The layout (one row per file) joins first, by broadcast when it is small, so that only rows of
-    form bodies are shuffled by file.
+    The layout (one row per file) joins by broadcast when it is small.
     """
     lay = broadcast_if_small(layout.withColumnRenamed("sheet_idx", "form_sheet"))
     rows = sheet_rows.where(F.col("row_idx").isNotNull()).select("file_id", "sheet_idx", "row_idx", "cells")
     in_body = (F.col("sheet_idx") == F.col("form_sheet")) & (F.col("row_idx") >= F.col("body_start"))
-    rows = spread(rows.join(lay, "file_id").where(in_body), "file_id")
-    keep = [c for c in rows.columns if c not in ("file_id", "sheet_idx", "row_idx")]
-    return rows.groupBy("file_id", "sheet_idx", "row_idx").agg(*[F.first(c).alias(c) for c in keep])
+    return rows.join(lay, "file_id").where(in_body)
 
 
 def canonical_lines(body: DataFrame) -> DataFrame:
-    """Every body row of every form projected onto the ten fields (blank rows kept).
+    """Every body row of every form, each once, projected onto the ten fields (blank rows kept).
 
-    A field is NULL when unmapped, beyond the row, blank or a missing-value token.
+    A field is NULL when unmapped, beyond the row, blank or a missing-value token. Only the fields are
+    shuffled by file, not the cells and layouts that they come from.
     """
     model_kind = F.get(F.col("cells"), F.col("model_code_col"))["kind"]
-    return body.select(
+    lines = body.select(
         "file_id",
         "submitter",
         "source_file",
@@ -369,3 +374,7 @@ def canonical_lines(body: DataFrame) -> DataFrame:
         F.col("wbw_col").isNotNull().alias("has_wbw_col"),
         "as_of",
     )
+    key = ("file_id", "line_idx")
+    rest = F.struct(*[c for c in lines.columns if c not in key])
+    once = spread(lines, "file_id").groupBy(*key).agg(F.first(rest).alias("line"))
+    return once.select(*key, "line.*").select(*lines.columns)

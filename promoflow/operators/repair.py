@@ -143,8 +143,8 @@ def add_date_stages(lines: DataFrame, role: str, readings: DataFrame) -> DataFra
     return lines.withColumn(f"{p}_pool", pool).select(*given, *[c(name) for name in DATE_STAGES])
 
 
-def repair(lines: DataFrame, rules: Rules) -> DataFrame:
-    """All repairs on defaulted canonical lines; adds ``kept`` (not rejected) and ``missing``."""
+def repair_values(lines: DataFrame, rules: Rules) -> DataFrame:
+    """All repairs but those of dates on defaulted canonical lines; adds ``kept`` (not rejected) and ``missing``."""
     raw_code = F.col("customer_code")
     c = standardize_code(raw_code, rules)
     n = F.coalesce(F.col("customer_name"), F.lit("NA"))
@@ -184,8 +184,7 @@ def repair(lines: DataFrame, rules: Rules) -> DataFrame:
         F.when(F.col("unit_support").isNull(), F.lit("unit_support")),
         F.when(F.col("promo_text").isNull(), F.lit("promo_text")),
     )
-    lines = lines.withColumn("missing", missing).withColumn("kept", F.col("missing") == "")
-    return resolve_dates(lines)
+    return lines.withColumn("missing", missing).withColumn("kept", F.col("missing") == "").drop("start_date", "end_date")
 
 
 def resolve_dates(lines: DataFrame) -> DataFrame:

@@ -165,8 +165,12 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pipeline(spark, tables_dir).lines
 
 
+def _undated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _pipeline(spark, tables_dir).undated_lines
+
+
 def support_type_default(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _lines(spark, tables_dir).select("file_id", "line_idx", "support_type")
+    return _undated_lines(spark, tables_dir).select("file_id", "line_idx", "support_type")
 
 
 def customer_code_standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,23 +187,23 @@ def customer_code_predicate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_swap_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _lines(spark, tables_dir).select("file_id", "line_idx", "customer_code", "customer_name", "swapped")
+    return _undated_lines(spark, tables_dir).select("file_id", "line_idx", "customer_code", "customer_name", "swapped")
 
 
 def amount_coerce(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _lines(spark, tables_dir).select("file_id", "line_idx", "unit_support")
+    return _undated_lines(spark, tables_dir).select("file_id", "line_idx", "unit_support")
 
 
 def quantity_coerce(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _lines(spark, tables_dir).select("file_id", "line_idx", "qty")
+    return _undated_lines(spark, tables_dir).select("file_id", "line_idx", "qty")
 
 
 def wbw_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _lines(spark, tables_dir).select("file_id", "line_idx", "wbw_model", "is_wbw")
+    return _undated_lines(spark, tables_dir).select("file_id", "line_idx", "wbw_model", "is_wbw")
 
 
 def wbw_promo_suffix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _lines(spark, tables_dir).select("file_id", "line_idx", "promo_text")
+    return _undated_lines(spark, tables_dir).select("file_id", "line_idx", "promo_text")
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -525,8 +529,7 @@ def upload_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconciliation(p: FormPipeline) -> DataFrame:
     """Per file with a layout: lines, rejects, groups and units through each stage, and repairs."""
-    lines = p.lines
-    body = lines.where(~F.col("blank_line"))
+    body = p.undated_lines.where(~F.col("blank_line"))
     per_line = body.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("body_lines"),
         F.sum(F.col("kept").cast("int")).alias("kept"),

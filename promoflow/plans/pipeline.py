@@ -179,10 +179,18 @@ class FormPipeline:
     def defaulted(self) -> DataFrame:
         return repair.empty_column_defaults(self.canonical)
 
+    @cached_property
+    def undated_lines(self) -> DataFrame:
+        """Every canonical line with the ``kept`` flag and all repairs but those of its dates."""
+        return self._cut(repair.repair_values(self.defaulted, self.rules))
+
     @cached_property
     def lines(self) -> DataFrame:
-        """Every canonical line with all repairs and the ``kept`` flag."""
-        return self._cut(repair.repair(self._cut(self.defaulted), self.rules))
+        """Every canonical line with all repairs and the ``kept`` flag.
+
+        Dates are joined to the lines whenever they are read, so a reader pays only for what it takes.
+        """
+        return repair.resolve_dates(self.undated_lines)
 
     @cached_property
     def repaired(self) -> DataFrame:
@@ -190,7 +198,7 @@ class FormPipeline:
 
     @cached_property
     def rejected_lines(self) -> DataFrame:
-        return self.lines.where(~F.col("kept") & ~F.col("blank_line")).select(
+        return self.undated_lines.where(~F.col("kept") & ~F.col("blank_line")).select(
             "file_id", "line_idx", "submitter", "source_file", "missing"
         )
 
@@ -227,7 +235,7 @@ class FormPipeline:
         flags = [
             (self.sheets.select("file_id"), "_sheet"),
             (self.headers.select("file_id"), "_head"),
-            (self.repaired.select("file_id").distinct(), "_kept"),
+            (self.undated_lines.where(F.col("kept")).select("file_id").distinct(), "_kept"),
         ]
         out = f.join(checks, "file_id", "left")
         for df, name in flags:

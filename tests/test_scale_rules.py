@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 
+from form_tables import HEADER, line, write_tables
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from promoflow.operators.joins import spread
 from promoflow.plans.analytics import code_clusters
 from promoflow.plans.ordering import source_order
 from promoflow.plans.outputs import write_by_submitter
+from promoflow.plans.pipeline import FormPipeline
 from promoflow.rules import Rules
 
 
@@ -86,3 +89,27 @@ def test_few_costly_rows_are_spread_over_tasks(spark):
     labels = spark.createDataFrame([(f"label {i}",) for i in range(400)], "label string")
     tasks = spread(labels.distinct(), F.xxhash64("label")).select(F.spark_partition_id().alias("task"))
     assert tasks.distinct().count() > 1
+
+
+def test_only_the_fields_of_a_line_are_shuffled_and_copies_count_once(spark, tmp_path):
+    rows = [HEADER, line(qty=1), line(qty=2)]
+    tables = write_tables(spark, tmp_path, [(1, "ann", "a.xlsx", 0, rows)])
+    job = FormPipeline(spark, replace(tables, sheet_rows=tables.sheet_rows.union(tables.sheet_rows)))
+    assert sorted((r.line_idx, r.qty) for r in job.canonical.collect()) == [(0, "1"), (1, "2")]
+    after_shuffle = job.canonical._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[0]
+    assert "cells" not in after_shuffle
+
+
+def test_written_lines_hold_no_readings_of_dates(spark, tmp_path):
+    tables = write_tables(spark, tmp_path, [(1, "ann", "a.xlsx", 0, [HEADER, line()])])
+    job = FormPipeline(spark, tables)
+    assert job.lines.where("size(start_pool) > 0 and start_date is not null").count() == 1
+    scans = job.repaired.select("qty", "start_date")._jdf.queryExecution().optimizedPlan().collectLeaves().toString()
+    assert "start_pool" not in scans
+
+
+def test_a_label_lists_only_fields_that_it_may_name(spark):
+    labels = spark.createDataFrame([("model code",), ("zzzz",), ("",)], "label string")
+    got = {r.label: [f.field for f in r.field_best] for r in layout.label_scores(labels, Rules()).collect()}
+    assert "model_code" in got["model code"] and "promo_text" not in got["model code"]
+    assert got["zzzz"] == got[""] == []
