@@ -70,6 +70,18 @@ def test_a_vanished_submitter_leaves_no_rows(spark, tmp_path):
     assert [r["submitter"] for r in spark.read.parquet(out).collect()] == ["a"]
 
 
+def test_earlier_folders_are_found_without_reading_rows(spark, tmp_path):
+    out = str(tmp_path / "table")
+    names = ["a", QUOTED, "50% é=x", None]
+    outputs.write_by_submitter(spark.createDataFrame([(n, 1) for n in names], "submitter string, n int"), out)
+    for file in (tmp_path / "table").glob("*/*.parquet"):
+        (file.parent / f".{file.name}.crc").unlink()
+        file.write_bytes(b"made up for the test: no reader can open this")
+    found = outputs._written_folders(spark, out, "parquet")
+    assert set(found) == set(names)
+    assert all((tmp_path / "table" / folder).is_dir() for folder in found.values())
+
+
 def test_every_reason_for_a_rejected_file(spark, folder):
     got = {r["file_id"]: r["reason"] for r in jobs.rejected_files(spark, folder).collect()}
     assert got == {4: "unreadable", 5: "no header", 6: "no lines"}
