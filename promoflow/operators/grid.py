@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promoflow.operators.joins import spread
+
 CELL_KINDS = ("text", "number", "date", "bool", "blank")
 ROW_KEY = ("file_id", "sheet_idx", "row_idx")
 
@@ -18,18 +20,25 @@ def _bad_cell(c) -> F.Column:
     return ~F.coalesce(kind_ok & text_ok, F.lit(False))
 
 
-def row_stats(sheet_rows: DataFrame) -> DataFrame:
-    """Per grid row key: delivered copies, width, bad cells and error flag.
+def row_figures(sheet_rows: DataFrame) -> DataFrame:
+    """Per delivered grid row: its key, width, bad cells and error flag.
 
-    Only these small per-row figures are shuffled, never the cells.
+    Taken before any join or shuffle, so that the cells never leave the task that reads them.
     """
-    per_row = sheet_rows.select(
+    return sheet_rows.select(
         *ROW_KEY,
         F.size("cells").alias("width"),
         F.size(F.filter(F.coalesce("cells", F.array()), _bad_cell)).alias("bad"),
         F.col("read_error").isNotNull().alias("err"),
     )
-    return per_row.groupBy(*ROW_KEY).agg(
+
+
+def row_stats(figures: DataFrame) -> DataFrame:
+    """Per grid row key: delivered copies, width, bad cells and error flag.
+
+    The figures are dealt by file, which also serves the sums per sheet and file.
+    """
+    return spread(figures, "file_id").groupBy(*ROW_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.max("width").alias("width"),
         F.max("bad").alias("bad"),
@@ -42,7 +51,7 @@ def grid_checks(stats: DataFrame) -> DataFrame:
     per_sheet = stats.groupBy("file_id", "sheet_idx").agg(
         F.sum(F.col("copies") - 1).alias("dups"),
         F.sum("bad").alias("bad"),
-        (F.countDistinct("width") > 1).alias("ragged"),
+        F.coalesce(F.min("width") < F.max("width"), F.lit(False)).alias("ragged"),
         F.max("err").alias("err"),
     )
     ragged = F.when(F.col("ragged") & F.col("sheet_idx").isNotNull(), 1).otherwise(0)
@@ -56,7 +65,7 @@ def grid_checks(stats: DataFrame) -> DataFrame:
 
 def grid_validation(sheet_rows: DataFrame, form_files: DataFrame) -> DataFrame:
     """Shape-rule report over every delivery of ``sheet_rows``; quarantined files must not be used."""
-    checks = grid_checks(row_stats(sheet_rows))
+    checks = grid_checks(row_stats(row_figures(sheet_rows)))
     listed = form_files.select("file_id", F.lit(True).alias("listed"))
     out = checks.join(listed, "file_id", "left").select(
         "file_id",

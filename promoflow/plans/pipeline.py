@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promoflow.operators import enrich, grid, layout, phasing, repair
+from promoflow.operators.joins import broadcast_if_small
 from promoflow.rules import Rules
 from promoflow.sources import customers, forms
 from promoflow.sources.tables import FormTables
@@ -92,14 +93,13 @@ class FormPipeline:
         """
         return written_table(df, "form-stage")
 
-    @cached_property
-    def processed_rows(self) -> DataFrame:
-        """Grid rows of the processed deliveries (copies included)."""
-        return self.sheet_rows.join(self.files.select("file_id"), "file_id", "left_semi")
+    def _processed(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that belong to the processed deliveries (copies included)."""
+        return rows.join(broadcast_if_small(self.files.select("file_id")), "file_id", "left_semi")
 
     @cached_property
     def grid_checks(self) -> DataFrame:
-        return grid.grid_checks(grid.row_stats(self.processed_rows))
+        return grid.grid_checks(grid.row_stats(self._processed(grid.row_figures(self.sheet_rows))))
 
     @cached_property
     def quarantined(self) -> DataFrame:
@@ -117,7 +117,7 @@ class FormPipeline:
 
     @cached_property
     def sheets(self) -> DataFrame:
-        chosen = layout.sheet_select(self.processed_rows, self.rules)
+        chosen = layout.sheet_select(self._processed(self.sheet_rows), self.rules)
         return self._cut(chosen.join(self.quarantined, "file_id", "left_anti"))
 
     @cached_property

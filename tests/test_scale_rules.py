@@ -9,7 +9,7 @@ from form_tables import HEADER, line, write_tables
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from promoflow.operators import layout, phasing
+from promoflow.operators import grid, layout, phasing
 from promoflow.operators.components import connected_components
 from promoflow.operators.joins import spread
 from promoflow.plans.analytics import code_clusters
@@ -113,3 +113,14 @@ def test_a_label_lists_only_fields_that_it_may_name(spark):
     got = {r.label: [f.field for f in r.field_best] for r in layout.label_scores(labels, Rules()).collect()}
     assert "model_code" in got["model code"] and "promo_text" not in got["model code"]
     assert got["zzzz"] == got[""] == []
+
+
+def test_grid_checks_take_figures_and_no_cells(spark):
+    cells = "array<struct<text: string, kind: string>>"
+    schema = f"file_id long, sheet_idx int, row_idx int, cells {cells}, read_error string"
+    wide, narrow = [("a", "text"), (None, "blank")], [("a", "text")]
+    rows = [(1, 0, 0, wide, None), (1, 0, 1, narrow, None), (2, 0, 0, wide, None), (2, 0, 0, wide, None), (3, None, None, None, "cut off")]
+    figures = grid.row_figures(spark.createDataFrame(rows, schema))
+    assert "cells" not in figures.columns
+    got = {r["file_id"]: tuple(r)[1:] for r in grid.grid_checks(grid.row_stats(figures)).collect()}
+    assert got == {1: (0, 0, 1, False), 2: (1, 0, 0, False), 3: (0, 0, 0, True)}
